@@ -21,9 +21,9 @@ def parse_release_date(c) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     ok = F.coalesce(c.rlike(RELEASE_DATE_PATTERN), F.lit(False))
-    day = F.split_part(c, F.lit("-"), F.lit(1)).cast("int")
+    day = F.split_part(c, F.lit("-"), F.lit(1)).try_cast("int")
     month_name = F.split_part(c, F.lit("-"), F.lit(2))
-    year = F.split_part(c, F.lit("-"), F.lit(3)).cast("int")
+    year = F.split_part(c, F.lit("-"), F.lit(3)).try_cast("int")
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), month_name).cast("int")
     text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(ok & (day >= 1) & (day <= 31), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
