@@ -148,3 +148,29 @@ def running_totals_desc(df: DataFrame, group_cols, order_col: str, value_cols,
     for v in value_cols:
         out = out.withColumn(f"{prefix}{v}", F.col(f"_o_{v}") + F.sum(v).over(inside))
     return out.drop("_b", *[f"_o_{v}" for v in value_cols])
+
+
+def with_global_position(df: DataFrame, order_cols, name: str = "pos") -> DataFrame:
+    """Add the exact 1-based position of every row in a total order (a distributed zip-with-index).
+
+    The rows are range-sorted across partitions and checkpointed to the shared
+    folder, which fixes both the partition contents and their order.  Row counts
+    per partition (one number per partition) give each partition its offset, and
+    ``monotonically_increasing_id`` gives the row's place inside its partition.
+    ``order_cols`` must define a total order.
+    """
+    from modelyard.session import cut_lineage
+
+    ordered = cut_lineage(df.orderBy(*order_cols))
+    tagged = (ordered.withColumn("_pid", F.spark_partition_id())
+              .withColumn("_local", F.monotonically_increasing_id()
+                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    counts = dict(tagged.groupBy("_pid").count().collect())
+    offsets, running = [], 0
+    for pid in range(max(counts) + 1 if counts else 0):
+        offsets.append(running)
+        running += counts.get(pid, 0)
+    if not offsets:
+        return ordered.withColumn(name, F.lit(None).cast("bigint"))
+    start = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
+    return tagged.withColumn(name, start + F.col("_local") + 1).drop("_pid", "_local")
