@@ -1,12 +1,17 @@
-"""Exact k nearest neighbours by cosine similarity for dense vectors.
+"""Exact k nearest neighbours by cosine similarity, computed block by block.
 
 Exact neighbours need every query compared with every candidate, but that work
-does not have to become one row per pair.  Vectors are hashed into blocks of
-about ``block_size``; every (query block, candidate block) pair is one group of a
-co-grouped ``applyInPandas`` call, where numpy scores the two blocks with one
-matrix product and keeps only each query's best k.  Spark therefore shuffles
-about ``2 * n * blocks`` rows and keeps at most ``k * blocks`` candidates per
-query before the final per-query ``row_number() <= k``.
+does not have to become one Spark row per pair (which a self-join through a
+popular key does, quadratically, inside one task).  Entities are hashed into
+blocks of about ``block_size``; every (query block, candidate block) pair is one
+group of a co-grouped ``applyInPandas`` call, where numpy scores the two blocks
+with one matrix product and keeps only each query's best k.  Spark therefore
+shuffles about ``2 * n * blocks`` vector rows and keeps at most ``k * blocks``
+candidates per query before the final per-query ``row_number() <= k``.
+
+Dense vectors (embeddings) and sparse ones (ratings over users, term weights)
+share the machinery; a sparse block is expanded to a dense matrix over only the
+dimensions that occur in the candidate block.
 """
 
 from __future__ import annotations
@@ -21,62 +26,131 @@ from pyspark.sql import Window
 
 from modelyard.functions.vectors import as_doubles, sum_of_squares
 
-BLOCK_SIZE = 2048
+DENSE_BLOCK_SIZE = 2048
+SPARSE_BLOCK_SIZE = 1024
 SCORE_DECIMALS = 9
 
-_PAIR_SCHEMA = "vec_id BIGINT, neighbor_id BIGINT, score DOUBLE"
+
+def _empty(id_type: str) -> pd.DataFrame:
+    dtype = "int64" if id_type == "bigint" else "object"
+    return pd.DataFrame({"id": pd.Series([], dtype=dtype), "neighbor": pd.Series([], dtype=dtype),
+                         "score": pd.Series([], dtype="float64"), "n_common": pd.Series([], dtype="int64")})
+
+
+def _select_top(qid, cid, scores, common, k):
+    """Per query row, the k best candidates by (rounded score desc, id asc); -inf marks excluded."""
+    rounded = np.round(scores, SCORE_DECIMALS)
+    take = min(k, len(cid))
+    out_q, out_c, out_s, out_n = [], [], [], []
+    for i in range(len(qid)):
+        order = np.lexsort((cid, -rounded[i]))[:take]
+        keep = order[np.isfinite(scores[i, order])]
+        out_q.append(np.repeat(qid[i:i + 1], len(keep)))
+        out_c.append(cid[keep])
+        out_s.append(scores[i, keep])
+        out_n.append(common[i, keep] if common is not None else np.zeros(len(keep), dtype=np.int64))
+    return pd.DataFrame({"id": np.concatenate(out_q), "neighbor": np.concatenate(out_c),
+                         "score": np.concatenate(out_s), "n_common": np.concatenate(out_n).astype(np.int64)})
 
 
-def _block_top_k(k: int):
+def _dense_block(k: int, id_type: str):
     def run(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or cands.empty:
-            return pd.DataFrame({"vec_id": pd.Series([], dtype="int64"),
-                                 "neighbor_id": pd.Series([], dtype="int64"),
-                                 "score": pd.Series([], dtype="float64")})
+            return _empty(id_type)
         q = np.vstack(queries["vec"].to_numpy()).astype(np.float64)
         c = np.vstack(cands["cvec"].to_numpy()).astype(np.float64)
-        qn = np.sqrt((q * q).sum(axis=1))
-        cn = np.sqrt((c * c).sum(axis=1))
-        scores = (q @ c.T) / np.outer(qn, cn)
-        qid = queries["id"].to_numpy(dtype=np.int64)
-        cid = cands["cid"].to_numpy(dtype=np.int64)
+        scores = (q @ c.T) / np.outer(np.sqrt((q * q).sum(axis=1)), np.sqrt((c * c).sum(axis=1)))
+        qid, cid = queries["id"].to_numpy(), cands["cid"].to_numpy()
         scores[qid[:, None] == cid[None, :]] = -np.inf
-        rounded = np.round(scores, SCORE_DECIMALS)
-        take = min(k, len(cid))
-        out_q, out_c, out_s = [], [], []
-        for i in range(len(qid)):
-            order = np.lexsort((cid, -rounded[i]))[:take]
-            keep = order[np.isfinite(scores[i, order])]
-            out_q.append(np.full(len(keep), qid[i]))
-            out_c.append(cid[keep])
-            out_s.append(scores[i, keep])
-        return pd.DataFrame({"vec_id": np.concatenate(out_q), "neighbor_id": np.concatenate(out_c),
-                             "score": np.concatenate(out_s)})
+        return _select_top(qid, cid, scores, None, k)
     return run
 
 
+def _sparse_block(k: int, id_type: str):
+    def run(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or cands.empty:
+            return _empty(id_type)
+        c_idx = cands["cidx"].to_numpy()
+        vocab = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in c_idx]))
+        c = np.zeros((len(cands), len(vocab)))
+        for r, (ix, vals) in enumerate(zip(c_idx, cands["cval"].to_numpy())):
+            c[r, np.searchsorted(vocab, np.asarray(ix, dtype=np.int64))] = vals
+        q = np.zeros((len(queries), len(vocab)))
+        for r, (ix, vals) in enumerate(zip(queries["idx"].to_numpy(), queries["val"].to_numpy())):
+            ix = np.asarray(ix, dtype=np.int64)
+            pos = np.searchsorted(vocab, ix)
+            hit = (pos < len(vocab)) & (vocab[np.minimum(pos, len(vocab) - 1)] == ix)
+            q[r, pos[hit]] = np.asarray(vals, dtype=np.float64)[hit]
+        dots = q @ c.T
+        norms = np.outer(queries["norm"].to_numpy(), cands["cnorm"].to_numpy())
+        scores = dots / norms
+        common = ((q != 0).astype(np.float64) @ (c != 0).astype(np.float64).T).astype(np.int64)
+        qid, cid = queries["id"].to_numpy(), cands["cid"].to_numpy()
+        excluded = (qid[:, None] == cid[None, :]) | (common == 0)
+        scores[excluded] = -np.inf
+        return _select_top(qid, cid, scores, common, k)
+    return run
+
+
+def _blocked_pairs(vecs: DataFrame, cols: list[str], cand_names: dict[str, str], blocks: int,
+                   fn, schema: str) -> DataFrame:
+    blocked = vecs.withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
+    queries = blocked.select(*cols, F.col("blk").alias("qblk"), F.explode(all_blocks).alias("cblk"))
+    # Distinct names on the candidate side keep the two co-grouped inputs apart.
+    cands = blocked.select(*[F.col(c).alias(cand_names[c]) for c in cols],
+                           F.col("blk").alias("cblk"), F.explode(all_blocks).alias("qblk"))
+    return (queries.groupBy("qblk", "cblk").cogroup(cands.groupBy("qblk", "cblk"))
+            .applyInPandas(fn, schema))
+
+
+def _final_top(pairs: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("id").orderBy(F.round("score", SCORE_DECIMALS).desc(), "neighbor")
+    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
 def cosine_top_k(vectors: DataFrame, k: int, id_col: str = "vec_id", vec_col: str = "embedding",
-                 block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each vector's k most cosine-similar other vectors: (id, rank, neighbor_id, score).
+                 block_size: int = DENSE_BLOCK_SIZE) -> DataFrame:
+    """Each dense vector's k most cosine-similar other vectors: (id, rank, neighbor_id, score).
 
     Zero vectors and self pairs are left out.  Ranking is by the similarity rounded
     to 9 places, descending, then the smaller neighbour id; ``score`` is unrounded.
     """
     vecs = (vectors.select(F.col(id_col).alias("id"), as_doubles(vec_col).alias("vec"))
             .where(sum_of_squares("vec") > 0))
-    n = vecs.count()
-    blocks = max(1, math.ceil(n / block_size))
-    blocked = vecs.withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
-    queries = blocked.select("id", "vec", F.col("blk").alias("qblk"),
-                             F.explode(all_blocks).alias("cblk"))
-    # Distinct names on the candidate side keep the two co-grouped inputs apart.
-    cands = blocked.select(F.col("id").alias("cid"), F.col("vec").alias("cvec"),
-                           F.col("blk").alias("cblk"), F.explode(all_blocks).alias("qblk"))
-    pairs = (queries.groupBy("qblk", "cblk")
-             .cogroup(cands.groupBy("qblk", "cblk"))
-             .applyInPandas(_block_top_k(k), _PAIR_SCHEMA))
-    w = Window.partitionBy("vec_id").orderBy(F.round("score", SCORE_DECIMALS).desc(), "neighbor_id")
-    return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(F.col("vec_id").alias(id_col), F.col("rank").cast("int").alias("rank"),
-                    "neighbor_id", "score"))
+    id_type = vectors.schema[id_col].dataType.simpleString()
+    blocks = max(1, math.ceil(vecs.count() / block_size))
+    schema = f"id {id_type}, neighbor {id_type}, score DOUBLE, n_common BIGINT"
+    pairs = _blocked_pairs(vecs, ["id", "vec"], {"id": "cid", "vec": "cvec"}, blocks,
+                           _dense_block(k, id_type), schema)
+    return _final_top(pairs, k).select(F.col("id").alias(id_col), F.col("rank").cast("int").alias("rank"),
+                                       F.col("neighbor").alias("neighbor_id"), "score")
+
+
+def sparse_vectors(entries: DataFrame, entity: str, key_index: str, value: str) -> DataFrame:
+    """(id, idx, val, norm) per entity from long-form entries with an integer key index.
+
+    One row per entity; its arrays are bounded by the number of distinct keys
+    (the vector's dimension), not by the number of input lines.
+    """
+    return (entries.groupBy(F.col(entity).alias("id"))
+            .agg(F.sort_array(F.collect_list(F.struct(F.col(key_index).cast("bigint").alias("i"),
+                                                      F.col(value).cast("double").alias("v")))).alias("e"),
+                 F.sqrt(F.sum(F.col(value).cast("double") ** 2)).alias("norm"))
+            .where(F.col("norm") > 0)
+            .select("id", F.col("e.i").alias("idx"), F.col("e.v").alias("val"), "norm"))
+
+
+def sparse_cosine_top_k(vectors: DataFrame, k: int, block_size: int = SPARSE_BLOCK_SIZE) -> DataFrame:
+    """Top-k cosine neighbours of sparse vectors (id, idx, val, norm).
+
+    Output: id, rank, neighbor, score, n_common.  Only pairs sharing at least one
+    nonzero dimension qualify; self pairs are excluded.
+    """
+    id_type = vectors.schema["id"].dataType.simpleString()
+    blocks = max(1, math.ceil(vectors.count() / block_size))
+    schema = f"id {id_type}, neighbor {id_type}, score DOUBLE, n_common BIGINT"
+    pairs = _blocked_pairs(vectors, ["id", "idx", "val", "norm"],
+                           {"id": "cid", "idx": "cidx", "val": "cval", "norm": "cnorm"}, blocks,
+                           _sparse_block(k, id_type), schema)
+    return _final_top(pairs, k)
