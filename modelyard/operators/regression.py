@@ -60,3 +60,17 @@ def predictions_with_truth(predictions: DataFrame, ratings: DataFrame) -> DataFr
     """
     truth = current_ratings(ratings).select("user_id", "item_id", F.col("rating").alias("truth"))
     return predictions.distinct().join(truth, ["user_id", "item_id"], "left")
+
+
+def builtin_regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> dict:
+    """MSE, RMSE, MAE, R squared and explained variance from MLlib's ``RegressionEvaluator``.
+
+    Rows with a NULL or NaN value are left out first, as in :func:`error_summary`.
+    """
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    clean = df.where(usable_pair(label, prediction)).select(
+        F.col(label).cast("double").alias("label"), F.col(prediction).cast("double").alias("prediction"))
+    return {name: RegressionEvaluator(metricName=metric).evaluate(clean)
+            for name, metric in (("mse", "mse"), ("rmse", "rmse"), ("mae", "mae"), ("r2", "r2"),
+                                 ("explained_variance", "var"))}

@@ -48,3 +48,28 @@ def top_unseen(users: DataFrame, ranked: DataFrame, seen: DataFrame, k: int,
     w = Window.partitionBy(user).orderBy("pos")
     return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .drop("pos"))
+
+
+def join_values(df: DataFrame, by, value: str, order_col: str, sep: str = ",",
+                chunks: int = 1024) -> DataFrame:
+    """Per group, the values joined with ``sep`` in ``order_col`` order; NULL values count as ''.
+
+    Long groups are joined in pieces: first within (group, order bucket), then the
+    pieces in bucket order, so a group holding a large share of the rows is spread
+    over many tasks.  ``order_col`` must be numeric.  Output: by..., n, joined.
+    """
+    by = list(by)
+    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    lo, hi = (stats["lo"] or 0), (stats["hi"] or 0)
+    width = max(1, int((hi - lo) // chunks) + 1)
+    sep = "" if sep is None else sep
+    pieces = (df.withColumn("_chunk", ((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+              .withColumn("_v", F.coalesce(F.col(value).cast("string"), F.lit("")))
+              .groupBy(*by, "_chunk")
+              .agg(F.count("*").alias("_n"),
+                   F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(order_col, "_v"))),
+                                            lambda x: x["_v"]), sep).alias("_piece")))
+    return (pieces.groupBy(*by)
+            .agg(F.sum("_n").cast("bigint").alias("n"),
+                 F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_chunk", "_piece"))),
+                                          lambda x: x["_piece"]), sep).alias("joined")))

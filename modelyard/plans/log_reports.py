@@ -14,15 +14,12 @@ from pyspark.sql import Window
 from modelyard.functions.strings import is_missing
 from modelyard.operators.joins import broadcast_if_small
 from modelyard.operators.positions import prefix_max_before
+from modelyard.operators.topk import join_values
 from modelyard.operators.ratings import (
     RATING_COLUMNS, current_ratings, drop_resent, is_valid_rating, valid_lines)
 from modelyard.session import output_path
 from modelyard.sources.tables import read_table
 
-# Seq buckets used to pre-join long per-user lists in pieces.
-LIST_CHUNKS = 1024
-
-
 def _ratings(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "ratings")
 
@@ -224,28 +221,15 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_title_lists(spark: SparkSession, data_dir: str, sep: str = " | ") -> DataFrame:
     """Per user, the titles of the films on their lines in log order, joined by ``sep``.
 
-    A line whose film is unknown contributes ''.  Long per-user lists are built
-    in pieces: titles are first joined within (user, seq bucket) and the pieces
-    are then joined in bucket order, so a very active user is spread over many
-    tasks instead of one sort of all its lines.
+    A line whose film is unknown contributes ''.  Long per-user lists are joined
+    in pieces (see ``operators.topk.join_values``), so a very active user is
+    spread over many tasks instead of one sort of all its lines.
     """
     ratings = _ratings(spark, data_dir).select("seq", "user_id", "item_id")
     films = broadcast_if_small(read_table(spark, data_dir, "films").select("item_id", "title"))
-    stats = ratings.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    lo, hi = (stats["lo"] or 0), (stats["hi"] or 0)
-    width = max(1, (hi - lo) // LIST_CHUNKS + 1)
-    lines = (ratings.join(films, "item_id", "left")
-             .withColumn("chunk", ((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("bigint"))
-             .withColumn("title", F.coalesce("title", F.lit(""))))
-    pieces = (lines.groupBy("user_id", "chunk")
-              .agg(F.count("*").alias("n"),
-                   F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("seq", "title"))),
-                                            lambda x: x["title"]), sep).alias("piece")))
-    return (pieces.groupBy("user_id")
-            .agg(F.sum("n").alias("n_lines"),
-                 F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("chunk", "piece"))),
-                                          lambda x: x["piece"]), sep).alias("titles"))
-            .select("user_id", F.col("n_lines").cast("bigint").alias("n_lines"), "titles"))
+    lines = ratings.join(films, "item_id", "left")
+    return (join_values(lines, ["user_id"], "title", "seq", sep)
+            .select("user_id", F.col("n").alias("n_lines"), F.col("joined").alias("titles")))
 
 
 def invalid_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
