@@ -5,15 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may have and still be shipped to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest estimated size of a side that may be shipped to every executor.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate for ``df`` (from file sizes and column widths), without a job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
 
-    The count is an action, so use this for dimensions and other small, cheap
-    inputs.  Above the bound the planner (and adaptive execution, from runtime
-    sizes) chooses a shuffle join instead.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df`` unchanged.
+
+    The estimate comes from the optimizer's statistics (scan file sizes scaled by
+    the projected columns), so checking costs no extra pass over the data.  Above
+    the bound, or when the estimate is unknown, the side is left to the planner,
+    and adaptive execution can still switch to a broadcast once the shuffle has
+    measured the side's real size.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    try:
+        size = estimated_bytes(df)
+    except Exception:
+        return df
+    return F.broadcast(df) if size <= max_bytes else df

@@ -154,3 +154,44 @@ def sparse_cosine_top_k(vectors: DataFrame, k: int, block_size: int = SPARSE_BLO
                            {"id": "cid", "idx": "cidx", "val": "cval", "norm": "cnorm"}, blocks,
                            _sparse_block(k, id_type), schema)
     return _final_top(pairs, k)
+
+
+def _unseen_block(k: int):
+    def run(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        if users.empty or items.empty:
+            return pd.DataFrame({"user_id": pd.Series([], dtype="int64"), "item_id": pd.Series([], dtype="int64"),
+                                 "score": pd.Series([], dtype="float64")})
+        u = np.vstack(users["vec"].to_numpy()).astype(np.float64)
+        c = np.vstack(items["ivec"].to_numpy()).astype(np.float64)
+        scores = u @ c.T
+        iid = items["item_id"].to_numpy(dtype=np.int64)
+        for r, seen in enumerate(users["seen"].to_numpy()):
+            if seen is not None and len(seen):
+                scores[r, np.isin(iid, np.asarray(seen, dtype=np.int64))] = -np.inf
+        out = _select_top(users["user_id"].to_numpy(dtype=np.int64), iid, scores, None, k)
+        return out.rename(columns={"id": "user_id", "neighbor": "item_id"})[["user_id", "item_id", "score"]]
+    return run
+
+
+def top_unseen_by_dot(users: DataFrame, items: DataFrame, k: int,
+                      user_block: int = DENSE_BLOCK_SIZE, item_block: int = DENSE_BLOCK_SIZE) -> DataFrame:
+    """Per user, the k items with the highest factor dot product that the user has not seen.
+
+    ``users``: (user_id, vec ARRAY<DOUBLE>, seen ARRAY<BIGINT>); ``items``: (item_id, vec).
+    Every (user block, item block) pair is scored with one matrix product in a
+    co-grouped pandas function that masks the seen items and keeps the block's
+    best k per user, so no user x item row is ever materialised.
+    Output: user_id, rank (1..k), item_id, score; ties go to the smaller item id.
+    """
+    ub = max(1, math.ceil(users.count() / user_block))
+    ib = max(1, math.ceil(items.count() / item_block))
+    q = (users.withColumn("qblk", F.pmod(F.xxhash64("user_id"), F.lit(ub)).cast("int"))
+         .withColumn("cblk", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))))
+    c = (items.select("item_id", F.col("vec").alias("ivec"))
+         .withColumn("cblk", F.pmod(F.xxhash64("item_id"), F.lit(ib)).cast("int"))
+         .withColumn("qblk", F.explode(F.sequence(F.lit(0), F.lit(ub - 1)))))
+    pairs = (q.groupBy("qblk", "cblk").cogroup(c.groupBy("qblk", "cblk"))
+             .applyInPandas(_unseen_block(k), "user_id BIGINT, item_id BIGINT, score DOUBLE"))
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
+    return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("user_id", F.col("rank").cast("int").alias("rank"), "item_id", "score"))

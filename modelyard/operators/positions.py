@@ -32,36 +32,43 @@ def values_at_ranks(df: DataFrame, col: str, ranks, buckets: int = HISTOGRAM_BUC
 
     Returns ``{rank: value}``; ranks outside ``1..n`` map to None.  Each pass is a
     filtered scan plus a ``groupBy(bucket)`` whose result has at most ``buckets``
-    rows, so the driver never sees row-level data.
+    rows, so the driver never sees row-level data.  Ranks that fall in the same
+    range share a pass; a range holding at most ``SMALL_RANGE_ROWS`` rows is
+    finished with one bounded sorted take per rank.
     """
     x = df.select(F.col(col).alias("x")).where(F.col("x").isNotNull())
     stats = x.agg(F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     n, lo0, hi0 = stats["n"], stats["lo"], stats["hi"]
-    out = {}
-    for r in ranks:
-        if r < 1 or r > n:
-            out[r] = None
-            continue
-        lo, hi, k, count = lo0, hi0, r, n
-        for _ in range(64):
-            if lo == hi:
-                out[r] = lo
-                break
+    out = {r: None for r in ranks if r < 1 or r > n}
+    # rank -> (lo, hi, rank within [lo, hi], rows in [lo, hi])
+    pending = {r: (lo0, hi0, r, n) for r in ranks if 1 <= r <= n}
+    for _ in range(64):
+        if not pending:
+            break
+        by_range: dict = {}
+        for r, (lo, hi, k, c) in pending.items():
+            by_range.setdefault((lo, hi, c), []).append((r, k))
+        pending = {}
+        for (lo, hi, c), items in by_range.items():
             part = x.where(F.col("x").between(lo, hi))
-            if count <= SMALL_RANGE_ROWS:
-                out[r] = part.orderBy("x").offset(k - 1).limit(1).first()["x"]
-                break
-            hist = (part.groupBy(_bucket(F.col("x"), lo, hi, buckets).alias("b"))
-                    .agg(F.count("*").alias("c"), F.min("x").alias("mn"), F.max("x").alias("mx"))
-                    .orderBy("b").collect())
-            seen = 0
-            for row in hist:
-                if seen + row["c"] >= k:
-                    lo, hi, k, count = row["mn"], row["mx"], k - seen, row["c"]
-                    break
-                seen += row["c"]
-        else:
-            out[r] = x.where(F.col("x").between(lo, hi)).orderBy("x").offset(k - 1).limit(1).first()["x"]
+            if lo == hi:
+                out.update({r: lo for r, _ in items})
+            elif c <= SMALL_RANGE_ROWS:
+                for r, k in items:
+                    out[r] = part.orderBy("x").offset(k - 1).limit(1).first()["x"]
+            else:
+                hist = (part.groupBy(_bucket(F.col("x"), lo, hi, buckets).alias("b"))
+                        .agg(F.count("*").alias("c"), F.min("x").alias("mn"), F.max("x").alias("mx"))
+                        .orderBy("b").collect())
+                for r, k in items:
+                    seen = 0
+                    for row in hist:
+                        if seen + row["c"] >= k:
+                            pending[r] = (row["mn"], row["mx"], k - seen, row["c"])
+                            break
+                        seen += row["c"]
+    for r, (lo, hi, k, _) in pending.items():
+        out[r] = x.where(F.col("x").between(lo, hi)).orderBy("x").offset(k - 1).limit(1).first()["x"]
     return out
 
 
