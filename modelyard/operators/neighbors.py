@@ -28,6 +28,8 @@ from modelyard.functions.vectors import as_doubles, sum_of_squares
 
 DENSE_BLOCK_SIZE = 2048
 SPARSE_BLOCK_SIZE = 1024
+# Rows per dense slab inside a block.
+SPARSE_CHUNK = 256
 SCORE_DECIMALS = 9
 
 
@@ -66,29 +68,41 @@ def _dense_block(k: int, id_type: str):
     return run
 
 
-def _sparse_block(k: int, id_type: str):
+def _dense_rows(idx_arrays, val_arrays, vocab):
+    """Rows of a dense matrix over ``vocab`` (sorted ids); ids outside it are dropped."""
+    m = np.zeros((len(idx_arrays), len(vocab)))
+    for r, (ix, vals) in enumerate(zip(idx_arrays, val_arrays)):
+        ix = np.asarray(ix, dtype=np.int64)
+        pos = np.searchsorted(vocab, ix)
+        hit = (pos < len(vocab)) & (vocab[np.minimum(pos, len(vocab) - 1)] == ix)
+        m[r, pos[hit]] = np.asarray(vals, dtype=np.float64)[hit]
+    return m
+
+
+def _sparse_block(k: int, id_type: str, chunk: int = SPARSE_CHUNK):
     def run(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or cands.empty:
             return _empty(id_type)
-        c_idx = cands["cidx"].to_numpy()
-        vocab = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in c_idx]))
-        c = np.zeros((len(cands), len(vocab)))
-        for r, (ix, vals) in enumerate(zip(c_idx, cands["cval"].to_numpy())):
-            c[r, np.searchsorted(vocab, np.asarray(ix, dtype=np.int64))] = vals
-        q = np.zeros((len(queries), len(vocab)))
-        for r, (ix, vals) in enumerate(zip(queries["idx"].to_numpy(), queries["val"].to_numpy())):
-            ix = np.asarray(ix, dtype=np.int64)
-            pos = np.searchsorted(vocab, ix)
-            hit = (pos < len(vocab)) & (vocab[np.minimum(pos, len(vocab) - 1)] == ix)
-            q[r, pos[hit]] = np.asarray(vals, dtype=np.float64)[hit]
-        dots = q @ c.T
-        norms = np.outer(queries["norm"].to_numpy(), cands["cnorm"].to_numpy())
-        scores = dots / norms
-        common = ((q != 0).astype(np.float64) @ (c != 0).astype(np.float64).T).astype(np.int64)
-        qid, cid = queries["id"].to_numpy(), cands["cid"].to_numpy()
-        excluded = (qid[:, None] == cid[None, :]) | (common == 0)
-        scores[excluded] = -np.inf
-        return _select_top(qid, cid, scores, common, k)
+        q_idx, q_val = queries["idx"].to_numpy(), queries["val"].to_numpy()
+        c_idx, c_val = cands["cidx"].to_numpy(), cands["cval"].to_numpy()
+        qid_all, cid_all = queries["id"].to_numpy(), cands["cid"].to_numpy()
+        qn_all, cn_all = queries["norm"].to_numpy(), cands["cnorm"].to_numpy()
+        parts = []
+        # Chunks keep every dense slab at chunk x (dimensions used by chunk) cells.
+        for c0 in range(0, len(cands), chunk):
+            cs = slice(c0, c0 + chunk)
+            vocab = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in c_idx[cs]]))
+            c = _dense_rows(c_idx[cs], c_val[cs], vocab)
+            c_nz = (c != 0).astype(np.float64)
+            for q0 in range(0, len(queries), chunk):
+                qs = slice(q0, q0 + chunk)
+                q = _dense_rows(q_idx[qs], q_val[qs], vocab)
+                scores = (q @ c.T) / np.outer(qn_all[qs], cn_all[cs])
+                common = ((q != 0).astype(np.float64) @ c_nz.T).astype(np.int64)
+                qid, cid = qid_all[qs], cid_all[cs]
+                scores[(qid[:, None] == cid[None, :]) | (common == 0)] = -np.inf
+                parts.append(_select_top(qid, cid, scores, common, k))
+        return pd.concat(parts, ignore_index=True)
     return run
 
 
