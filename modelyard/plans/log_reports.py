@@ -110,50 +110,44 @@ def drop_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _metric(name: str, df: DataFrame, value) -> DataFrame:
-    return df.agg(value.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
-
-
 QUALITY_METRICS = ("n_lines", "n_null_rating", "n_bad_rating", "n_null_time", "n_resent",
                    "n_repeated_pairs", "n_unknown_user", "n_unknown_item", "n_late")
 
 
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row of problem counts in the log: bad values, copies, re-ratings, unknown keys, late lines."""
+    """One row of problem counts in the log: bad values, copies, re-ratings, unknown keys, late lines.
+
+    One scan and one shuffle of the log feed a GROUPING SETS aggregate with four
+    levels: identical lines (user, item, rating, time), pairs, users and items.
+    Line counts and resent copies come from the first level, re-rated pairs from
+    the second, and lines naming unknown users or films from the per-user and
+    per-item counts checked against the dimensions.  Late lines need log order
+    and use a second, two-column scan.
+    """
     r = _ratings(spark, data_dir)
-    rating = F.col("rating")
-    line_counts = r.agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(rating.isNull()).alias("n_null_rating"),
-        F.count_if(rating.isNotNull() & ~is_valid_rating()).alias("n_bad_rating"),
-        F.count_if(F.col("rated_at").isNull()).alias("n_null_time"))
-    n_tuples = r.groupBy("user_id", "item_id", "rating", "rated_at").agg(F.lit(1).alias("one"))
-    pairs = r.groupBy("user_id", "item_id").agg(F.count("*").alias("c"))
-    per_user = r.groupBy("user_id").agg(F.count("*").alias("c"))
-    per_item = r.groupBy("item_id").agg(F.count("*").alias("c"))
-    users = read_table(spark, data_dir, "users").select("user_id").distinct()
-    films = read_table(spark, data_dir, "films").select("item_id").distinct()
-    timed = r.select("seq", "rated_at")
-    late = prefix_max_before(timed, "seq", "rated_at", "max_before")
-    parts = [
-        line_counts.select(F.stack(F.lit(4), *[x for name in QUALITY_METRICS[:4]
-                                        for x in (F.lit(name), F.col(name))])
-                           .alias("metric", "value")),
-        # resent lines = lines - distinct tuples, as a sum of two rows
-        _metric("n_resent", r, F.count("*")),
-        _metric("n_resent", n_tuples, -F.count("*")),
-        _metric("n_repeated_pairs", pairs, F.count_if(F.col("c") >= 2)),
-        _metric("n_unknown_user", per_user.join(users, "user_id", "left_anti"),
-                F.coalesce(F.sum("c"), F.lit(0))),
-        _metric("n_unknown_item", per_item.join(films, "item_id", "left_anti"),
-                F.coalesce(F.sum("c"), F.lit(0))),
-        _metric("n_late", late, F.count_if(F.col("rated_at") < F.col("max_before"))),
-    ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return (stacked.groupBy().pivot("metric", list(QUALITY_METRICS)).agg(F.sum("value"))
-            .select(*[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in QUALITY_METRICS]))
+    keys = ["user_id", "item_id", "rating", "rated_at"]
+    levels = (r.groupingSets([keys, ["user_id", "item_id"], ["user_id"], ["item_id"]], *keys)
+              .agg(F.count("*").alias("c"), F.grouping_id().alias("gid")))
+    tuple_level, pair_level, user_level, item_level = 0, 3, 7, 11
+    users = read_table(spark, data_dir, "users").select("user_id").distinct().withColumn("known_user", F.lit(True))
+    films = read_table(spark, data_dir, "films").select("item_id").distinct().withColumn("known_item", F.lit(True))
+    flagged = (levels.join(broadcast_if_small(users), "user_id", "left")
+               .join(broadcast_if_small(films), "item_id", "left"))
+    gid, c, rating = F.col("gid"), F.col("c"), F.col("rating")
+    at_tuple = gid == tuple_level
+    counts = flagged.agg(
+        F.sum(F.when(at_tuple, c)).alias("n_lines"),
+        F.sum(F.when(at_tuple & rating.isNull(), c)).alias("n_null_rating"),
+        F.sum(F.when(at_tuple & rating.isNotNull() & ~is_valid_rating(), c)).alias("n_bad_rating"),
+        F.sum(F.when(at_tuple & F.col("rated_at").isNull(), c)).alias("n_null_time"),
+        (F.sum(F.when(at_tuple, c)) - F.count_if(at_tuple)).alias("n_resent"),
+        F.count_if((gid == pair_level) & (c >= 2)).alias("n_repeated_pairs"),
+        F.sum(F.when((gid == user_level) & F.col("known_user").isNull(), c)).alias("n_unknown_user"),
+        F.sum(F.when((gid == item_level) & F.col("known_item").isNull(), c)).alias("n_unknown_item"))
+    late = (prefix_max_before(r.select("seq", "rated_at"), "seq", "rated_at", "max_before")
+            .agg(F.count_if(F.col("rated_at") < F.col("max_before")).alias("n_late")))
+    both = counts.select(F.lit(1).alias("k"), "*").join(late.select(F.lit(1).alias("k"), "*"), "k")
+    return both.select(*[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in QUALITY_METRICS])
 
 
 def item_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
