@@ -184,6 +184,22 @@ def genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("valid_n") > 0, F.col("valid_sum") / F.col("valid_n")).alias("mean_rating")))
 
 
+def genre_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and genre: films rated (current ratings) and their mean rating.
+
+    Repeated links count once and links to unknown genre ids are ignored.  The
+    per-pair current ratings are joined to the small link table, then aggregated
+    per (user, genre) with map-side partial sums.
+    """
+    genres = read_table(spark, data_dir, "genres")
+    links = (read_table(spark, data_dir, "film_genres").select("item_id", "genre_id").distinct()
+             .join(broadcast_if_small(genres), "genre_id"))
+    current = current_ratings(_ratings(spark, data_dir)).select("user_id", "item_id", "rating")
+    return (current.join(broadcast_if_small(links), "item_id")
+            .groupBy("user_id", "genre_id", "genre")
+            .agg(F.count("*").alias("n_items"), F.avg("rating").alias("mean_rating")))
+
+
 def label_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linked film's known genre ids (ascending) and their names in the same order."""
     genres = broadcast_if_small(read_table(spark, data_dir, "genres"))
