@@ -17,9 +17,13 @@ RATING_COLUMNS = ("seq", "user_id", "item_id", "rating", "rated_at")
 
 
 def is_valid_rating(c="rating") -> Column:
-    """Rating present, not NaN, within 0.5..5 inclusive."""
+    """Rating present, not NaN, within 0.5..5 inclusive.
+
+    A plain conjunction (never NULL: a NULL rating fails the first term), so the
+    null check and the range bounds are pushed down to the Parquet scan.
+    """
     r = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(r.isNotNull() & ~F.isnan(r) & r.between(MIN_RATING, MAX_RATING), F.lit(False))
+    return r.isNotNull() & ~F.isnan(r) & (r >= MIN_RATING) & (r <= MAX_RATING)
 
 
 def invalid_reason(c="rating") -> Column:

@@ -43,3 +43,8 @@ def test_scan_reads_only_needed_columns(spark):
 def test_per_user_limit_is_applied_before_the_shuffle(spark):
     plan = _plan(log_reports.latest_ratings_per_user(spark, sf_dir(SF)))
     assert "WindowGroupLimit" in plan
+
+
+def test_validity_filter_reaches_the_scan(spark):
+    plan = _plan(log_reports.user_stats(spark, sf_dir(SF)))
+    assert "PushedFilters: [IsNotNull(rating), GreaterThanOrEqual(rating,0.5), LessThanOrEqual(rating,5.0)]" in plan
