@@ -15,6 +15,9 @@ from pyspark.sql import Window
 
 from modelyard.operators.joins import broadcast_if_small
 
+# Most ranked candidate rows (pos, item, score) shipped to every executor.
+MAX_BROADCAST_RANKED = 2_000_000
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, by=(), rank_col: str = "rank") -> DataFrame:
     """The k best rows under ``order`` (overall, or per ``by`` group), numbered 1..k."""
@@ -43,7 +46,10 @@ def top_unseen(users: DataFrame, ranked: DataFrame, seen: DataFrame, k: int,
     wanted = users.select(user, F.explode(F.sequence(
         F.lit(1).cast("bigint"), F.least(F.col("n_seen").cast("bigint") + k, F.lit(n).cast("bigint"))))
         .alias("pos"))
-    cands = (wanted.join(broadcast_if_small(ranked), "pos")
+    # Every user asks for positions 1..k, so the join key is hot at small positions:
+    # the ranked side (n rows, counted above) is broadcast when n is within bound.
+    ranked_side = F.broadcast(ranked) if n <= MAX_BROADCAST_RANKED else broadcast_if_small(ranked)
+    cands = (wanted.join(ranked_side, "pos")
              .join(seen.select(user, item), [user, item], "left_anti"))
     w = Window.partitionBy(user).orderBy("pos")
     return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
