@@ -6,6 +6,8 @@ is NULL or NaN; other rows are ignored by every job here.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from modelyard.sources.tables import read_table
 DIM = 64
 SEED = 42
 FIXED_CENTRE_IDS = range(0, 10)
+SWEEP_PARALLELISM = 4
 
 
 def usable_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +66,19 @@ def fit_kmeans(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def kmeans_cost_sweep(spark: SparkSession, data_dir: str, ks=range(2, 13)) -> DataFrame:
-    """K-means cost and non-empty clusters for k = 2..12, to choose k."""
+    """K-means cost and non-empty clusters for k = 2..12, to choose k.
+
+    The fits are independent, so they run as concurrent Spark jobs over one
+    cached copy of the usable vectors.
+    """
     vecs = usable_vectors(spark, data_dir).cache()
     n = vecs.count()
-    rows = []
-    for k in ks:
-        model = K.fit_kmeans(vecs, k, SEED, 20)
-        summary = model.summary
-        rows.append((k, n, sum(1 for s in summary.clusterSizes if s > 0), float(summary.trainingCost)))
+
+    def fit(k):
+        summary = K.fit_kmeans(vecs, k, SEED, 20).summary
+        return k, n, sum(1 for s in summary.clusterSizes if s > 0), float(summary.trainingCost)
+
+    with ThreadPoolExecutor(max_workers=SWEEP_PARALLELISM) as pool:
+        rows = list(pool.map(fit, ks))
     vecs.unpersist()
     return spark.createDataFrame(rows, "k INT, n BIGINT, n_nonempty INT, cost DOUBLE")
