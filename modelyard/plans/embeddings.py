@@ -56,7 +56,7 @@ def fit_kmeans(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Ten K-means centres of the embeddings with their cluster sizes; the centres are saved."""
     vecs = usable_vectors(spark, data_dir)
     model = K.fit_kmeans(vecs, k, SEED, 20)
-    model.write().overwrite().save(output_path(spark, "models", "embedding_kmeans"))
+    model.write().save(output_path(spark, "models", "embedding_kmeans"))
     centres = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
     sizes = (K.assign_to_centres(vecs, centres).groupBy("cluster").agg(F.count("*").alias("size")))
     table = spark.createDataFrame([(i, c) for i, c in centres], "cluster BIGINT, center ARRAY<DOUBLE>")

@@ -43,7 +43,7 @@ def write_ratings_table(lines: DataFrame, path: str) -> None:
     tagged = lines.select(*RATING_COLUMNS, reason.alias("reason"),
                           F.when(reason.isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
                           .alias("status"))
-    tagged.write.mode("overwrite").partitionBy("status").parquet(path)
+    tagged.write.mode("errorifexists").partitionBy("status").parquet(path)
 
 
 def read_ratings_table(spark: SparkSession, path: str, status: str = "valid") -> DataFrame:
@@ -69,7 +69,7 @@ def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean users table: one row per user, missing markers as NULL, postal codes as text."""
     table = clean_users(read_table(spark, data_dir, "users"))
     path = output_path(spark, "users_clean")
-    table.write.mode("overwrite").parquet(path)
+    table.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -97,7 +97,7 @@ def ingest_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed films table; bad or missing release dates become NULL, no row is dropped."""
     table = type_films(read_table(spark, data_dir, "films"))
     path = output_path(spark, "films_typed")
-    table.write.mode("overwrite").parquet(path)
+    table.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -88,7 +88,7 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rating of every (user, item), written as a keyed table."""
     table = merge_latest(None, _ratings(spark, data_dir))
     path = output_path(spark, "latest_ratings")
-    table.write.mode("overwrite").parquet(path)
+    table.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -106,7 +106,7 @@ def drop_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without resent copies (first line of each identical group), written out."""
     table = drop_resent(_ratings(spark, data_dir))
     path = output_path(spark, "ratings_deduplicated")
-    table.write.mode("overwrite").parquet(path)
+    table.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

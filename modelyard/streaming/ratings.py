@@ -9,9 +9,9 @@ No watermark is used: late lines are never dropped.
   to a parquet file sink partitioned by status; the sink's commit log makes a
   replayed micro-batch invisible until committed, so no line is lost or doubled.
 * :func:`item_stats_stream` keeps per-film count, rating sum and latest time in
-  Spark's state store (update mode).  Each micro-batch writes the rows it changed
-  to its own ``batch=<id>`` folder, overwriting on replay; the current table is
-  the newest row of every film across those folders.
+  Spark's state store (update mode).  Each micro-batch appends the rows it
+  changed under ``batch=<id>``; a replay appends identical rows again, and the
+  current table is the newest row of every film across batches.
 """
 
 from __future__ import annotations
@@ -72,8 +72,10 @@ def item_stats_stream(lines: DataFrame, table_path: str, checkpoint: str,
                   F.max("rated_at").alias("last_rated_at")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Append only: a replayed micro-batch re-appends the same rows, which the
+        # reader collapses, so nothing written earlier is ever deleted.
         (batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}"))
+         .write.mode("append").partitionBy("batch").parquet(table_path))
 
     writer = (stats.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -81,8 +83,12 @@ def item_stats_stream(lines: DataFrame, table_path: str, checkpoint: str,
 
 
 def read_item_stats(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current statistics: each film's row from the newest batch that changed it."""
-    rows = spark.read.schema(STATS_SCHEMA).option("basePath", table_path).parquet(f"{table_path}/batch=*")
+    """The current statistics: each film's row from the newest batch that changed it.
+
+    A batch replayed after a failure wrote identical rows twice; any one of them
+    stands for the batch.
+    """
+    rows = spark.read.schema(STATS_SCHEMA).parquet(table_path)
     w = Window.partitionBy("item_id").orderBy(F.col("batch").desc())
     return (rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
             .select("item_id", "n_lines", (F.col("rating_sum") / F.col("n_lines")).alias("mean_rating"),
