@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.dates import parse_release_date
-from modelyard.functions.strings import (
-    failing_columns, is_ascii_digits, is_missing, null_if_missing, split_part)
+from modelyard.functions.strings import null_if_missing, split_part
+from modelyard.operators.cleaning import drop_missing
+from modelyard.operators.cleaning import normalize_missing as normalize
+from modelyard.operators.cleaning import validate_digits as check_digits
 from modelyard.operators.ratings import RATING_COLUMNS, invalid_reason
 from modelyard.session import output_path
 from modelyard.sources.tables import read_table
@@ -61,8 +63,7 @@ def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_users(users: DataFrame) -> DataFrame:
     """One row per user_id, with '' and 'null' in the text columns turned into NULL."""
-    return (users.dropDuplicates(["user_id"])
-            .select("user_id", "age", *[null_if_missing(c).alias(c) for c in USER_TEXT_COLUMNS]))
+    return normalize(users.dropDuplicates(["user_id"]), USER_TEXT_COLUMNS)
 
 
 def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +76,13 @@ def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user row, with '' and 'null' in gender, occupation and zip_code turned into NULL."""
-    users = read_table(spark, data_dir, "users")
-    return users.select("user_id", "age", *[null_if_missing(c).alias(c) for c in USER_TEXT_COLUMNS])
+    return normalize(read_table(spark, data_dir, "users"), USER_TEXT_COLUMNS)
 
 
 def validate_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user row with a flag telling whether zip_code is ASCII digits only."""
-    users = read_table(spark, data_dir, "users")
-    ok = is_ascii_digits("zip_code")
-    return users.select("user_id", "zip_code", ok.alias("is_digits"),
-                        failing_columns({"zip_code": ok}).alias("failing"))
+    users = read_table(spark, data_dir, "users").select("user_id", "zip_code")
+    return check_digits(users, ["zip_code"])
 
 
 def type_films(films: DataFrame) -> DataFrame:
@@ -104,7 +102,7 @@ def ingest_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre rows that have a name (not NULL, '' or 'null') and an index."""
     genres = read_table(spark, data_dir, "genres")
-    return genres.where(~is_missing("genre") & F.col("genre_id").isNotNull())
+    return drop_missing(genres, ["genre"]).where(F.col("genre_id").isNotNull())
 
 
 def index_messages(messages: DataFrame) -> DataFrame:

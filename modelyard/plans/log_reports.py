@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from modelyard.functions.strings import is_missing
+from modelyard.operators.cleaning import dataset_summary as summarize
+from modelyard.operators.cleaning import enrich_ratings as enrich
+from modelyard.operators.cleaning import label_genres as label
 from modelyard.operators.joins import broadcast_if_small
 from modelyard.operators.positions import prefix_max_before
 from modelyard.operators.topk import join_values
 from modelyard.operators.ratings import (
-    RATING_COLUMNS, current_ratings, drop_resent, is_valid_rating, valid_lines)
+    current_ratings, drop_resent, is_valid_rating, valid_lines)
 from modelyard.session import output_path
 from modelyard.sources.tables import read_table
 
@@ -26,10 +29,7 @@ def _ratings(spark, data_dir) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users, distinct items and number of lines of the whole log."""
-    return _ratings(spark, data_dir).agg(
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("item_id").alias("n_items"),
-        F.count("*").alias("n_ratings"))
+    return summarize(_ratings(spark, data_dir))
 
 
 def utc_year(ts) -> F.Column:
@@ -40,11 +40,7 @@ def utc_year(ts) -> F.Column:
 
 def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users, items and lines per calendar year (UTC) of ``rated_at``."""
-    return (_ratings(spark, data_dir)
-            .groupBy(utc_year("rated_at").alias("year"))
-            .agg(F.count_distinct("user_id").alias("n_users"),
-                 F.count_distinct("item_id").alias("n_items"),
-                 F.count("*").alias("n_ratings")))
+    return summarize(_ratings(spark, data_dir).withColumn("year", utc_year("rated_at")), by=["year"])
 
 
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,14 +198,7 @@ def genre_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linked film's known genre ids (ascending) and their names in the same order."""
-    genres = broadcast_if_small(read_table(spark, data_dir, "genres"))
-    links = read_table(spark, data_dir, "film_genres").select("item_id", "genre_id").distinct()
-    known = F.when(F.col("genre").isNotNull(), F.struct("genre_id", "genre"))
-    lists = (links.join(genres, "genre_id", "left")
-             .groupBy("item_id").agg(F.sort_array(F.collect_list(known)).alias("g")))
-    return lists.select("item_id",
-                        F.transform("g", lambda x: x["genre_id"]).alias("genre_ids"),
-                        F.transform("g", lambda x: x["genre"]).alias("genres"))
+    return label(read_table(spark, data_dir, "film_genres"), read_table(spark, data_dir, "genres"))
 
 
 def _users_once(spark, data_dir) -> DataFrame:
@@ -218,14 +207,8 @@ def _users_once(spark, data_dir) -> DataFrame:
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line with its user's and film's attributes (NULL when unknown)."""
-    users = broadcast_if_small(_users_once(spark, data_dir))
-    films = broadcast_if_small(read_table(spark, data_dir, "films")
-                               .select("item_id", "title", "release_date"))
-    return (_ratings(spark, data_dir)
-            .join(users, "user_id", "left")
-            .join(films, "item_id", "left")
-            .select(*RATING_COLUMNS, "age", "gender", "occupation", "zip_code",
-                    "title", "release_date"))
+    return enrich(_ratings(spark, data_dir), read_table(spark, data_dir, "users"),
+                  read_table(spark, data_dir, "films"))
 
 
 def user_title_lists(spark: SparkSession, data_dir: str, sep: str = " | ") -> DataFrame:
