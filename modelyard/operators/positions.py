@@ -164,11 +164,12 @@ def with_global_position(df: DataFrame, order_cols, name: str = "pos") -> DataFr
     folder, which fixes both the partition contents and their order.  Row counts
     per partition (one number per partition) give each partition its offset, and
     ``monotonically_increasing_id`` gives the row's place inside its partition.
-    ``order_cols`` must define a total order.
+    ``order_cols`` must define a total order; with ``None`` the rows are numbered
+    densely in the order the checkpoint holds them, without a sort.
     """
     from modelyard.session import cut_lineage
 
-    ordered = cut_lineage(df.orderBy(*order_cols))
+    ordered = cut_lineage(df.orderBy(*order_cols) if order_cols else df)
     tagged = (ordered.withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
