@@ -7,7 +7,8 @@ to the driver per pass) and keep the row-level work distributed:
 * :func:`values_at_ranks` finds the exact values at given 1-based ranks by
   refining an equal-width histogram until the searched bucket is small;
 * :func:`prefix_max_before` gives every row the maximum of a value over all rows
-  earlier in a global order, using per-bucket maxima and a window per bucket.
+  earlier in a global order, using a small table of per-bucket maxima and a
+  window per bucket.
 """
 
 from __future__ import annotations
@@ -96,34 +97,31 @@ def block_of(order_col: str, boundaries: list) -> Column:
 
 
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                      buckets: int = HISTOGRAM_BUCKETS) -> DataFrame:
+                      buckets: int = HISTOGRAM_BUCKETS, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over rows with a smaller ``order_col``.
 
     ``order_col`` must be unique.  Rows are cut into equal-width buckets of the
-    ordering value; bucket maxima (at most ``buckets`` numbers) become a prefix
-    maximum on the driver, and a window partitioned by bucket finishes the job.
-    NULL values are ignored, as ``max`` does.
+    ordering value (at least ``buckets``, and about one per ``rows_per_bucket``
+    rows); the per-bucket maxima form a small table whose running maximum comes
+    from a window over that table alone, and it joins back through a broadcast.
+    A window partitioned by bucket finishes the job.  NULL values are ignored, as
+    ``max`` does.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                   F.count("*").alias("n")).first()
     if stats["lo"] is None:
         return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
-    lo, hi = stats["lo"], stats["hi"]
-    b = _bucket(F.col(order_col), lo, hi, buckets)
-    with_b = df.withColumn("_bucket", b)
-    maxima = {r["_bucket"]: r["m"] for r in
-              with_b.groupBy("_bucket").agg(F.max(value_col).alias("m")).collect()}
-    prefix, running = [], None
-    for i in range(buckets):
-        prefix.append(running)
-        m = maxima.get(i)
-        if m is not None and (running is None or m > running):
-            running = m
-    dtype = df.schema[value_col].dataType
-    before = F.element_at(F.array(*[F.lit(p).cast(dtype) for p in prefix]), F.col("_bucket") + 1)
+    buckets = max(buckets, -(-stats["n"] // rows_per_bucket))
+    with_b = df.withColumn("_bucket", _bucket(F.col(order_col), stats["lo"], stats["hi"], buckets))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per non-empty bucket; the window below runs over this table only.
+    offsets = (with_b.groupBy("_bucket").agg(F.max(value_col).alias("_m"))
+               .select("_bucket", F.max("_m").over(earlier).alias("_before")))
     w = (Window.partitionBy("_bucket").orderBy(order_col)
          .rowsBetween(Window.unboundedPreceding, -1))
-    within = F.max(value_col).over(w)
-    return (with_b.withColumn(out_col, F.greatest(before, within)).drop("_bucket"))
+    return (with_b.join(F.broadcast(offsets), "_bucket")
+            .withColumn(out_col, F.greatest(F.col("_before"), F.max(value_col).over(w)))
+            .drop("_bucket", "_before"))
 
 
 def running_totals_desc(df: DataFrame, group_cols, order_col: str, value_cols,

@@ -57,16 +57,20 @@ def top_unseen(users: DataFrame, ranked: DataFrame, seen: DataFrame, k: int,
 
 
 def join_values(df: DataFrame, by, value: str, order_col: str, sep: str = ",",
-                chunks: int = 1024) -> DataFrame:
+                chunks: int = 1024, max_piece_rows: int = 50_000) -> DataFrame:
     """Per group, the values joined with ``sep`` in ``order_col`` order; NULL values count as ''.
 
     Long groups are joined in pieces: first within (group, order bucket), then the
     pieces in bucket order, so a group holding a large share of the rows is spread
-    over many tasks.  ``order_col`` must be numeric.  Output: by..., n, joined.
+    over many tasks.  There are at least ``chunks`` buckets and enough that one
+    bucket holds at most ``max_piece_rows`` rows on average even if a single group
+    owned every row.  ``order_col`` must be numeric.  Output: by..., n, joined.
     """
     by = list(by)
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                   F.count("*").alias("n")).first()
     lo, hi = (stats["lo"] or 0), (stats["hi"] or 0)
+    chunks = max(chunks, -(-(stats["n"] or 0) // max_piece_rows))
     width = max(1, int((hi - lo) // chunks) + 1)
     sep = "" if sep is None else sep
     pieces = (df.withColumn("_chunk", ((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint"))
