@@ -48,3 +48,13 @@ def test_per_user_limit_is_applied_before_the_shuffle(spark):
 def test_validity_filter_reaches_the_scan(spark):
     plan = _plan(log_reports.user_stats(spark, sf_dir(SF)))
     assert "PushedFilters: [IsNotNull(rating), GreaterThanOrEqual(rating,0.5), LessThanOrEqual(rating,5.0)]" in plan
+
+
+@pytest.mark.parametrize("job", ["similar_messages", "user_cosine_neighbors"])
+def test_neighbours_are_scored_in_blocks(spark, job):
+    from modelyard.plans import messages, recommenders
+    fn = getattr(messages, job, None) or getattr(recommenders, job)
+    plan = _plan(fn(spark, sf_dir(SF)))
+    assert "FlatMapCoGroupsInPandas" in plan
+    # no join through the shared dimension (term or item), which would emit one row per pair
+    assert "SortMergeJoin [term" not in plan and "SortMergeJoin [item_id" not in plan
