@@ -209,3 +209,78 @@ def top_unseen_by_dot(users: DataFrame, items: DataFrame, k: int,
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
     return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("user_id", F.col("rank").cast("int").alias("rank"), "item_id", "score"))
+
+
+def _knn_block(n_neighbors: int, chunk: int = SPARSE_CHUNK):
+    def run(targets: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
+        cols = {"user_id": [], "item_id": [], "j": [], "score": [], "r": []}
+        if targets.empty or cands.empty:
+            return pd.DataFrame({k: pd.Series([], dtype="float64" if k in ("score", "r") else "int64")
+                                 for k in cols})
+        t_idx, t_val = targets["idx"].to_numpy(), targets["val"].to_numpy()
+        c_idx, c_val = cands["cidx"].to_numpy(), cands["cval"].to_numpy()
+        t_items, c_items = targets["id"].to_numpy(dtype=np.int64), cands["cid"].to_numpy(dtype=np.int64)
+        t_norm, c_norm = targets["norm"].to_numpy(), cands["cnorm"].to_numpy()
+        t_users = targets["tusers"].to_numpy()
+        for c0 in range(0, len(cands), chunk):
+            cs = slice(c0, c0 + chunk)
+            vocab = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in c_idx[cs]]))
+            c = _dense_rows(c_idx[cs], c_val[cs], vocab)
+            cid = c_items[cs]
+            for q0 in range(0, len(targets), chunk):
+                qs = slice(q0, q0 + chunk)
+                sims = (_dense_rows(t_idx[qs], t_val[qs], vocab) @ c.T) / np.outer(t_norm[qs], c_norm[cs])
+                for row, item in enumerate(t_items[qs]):
+                    users = np.asarray(t_users[qs][row], dtype=np.int64)
+                    pos = np.searchsorted(vocab, users)
+                    known = (pos < len(vocab)) & (vocab[np.minimum(pos, len(vocab) - 1)] == users)
+                    if not known.any():
+                        continue
+                    users, pos = users[known], pos[known]
+                    s = sims[row]
+                    live = np.nonzero((s > 0) & (cid != item))[0]
+                    if len(live) == 0:
+                        continue
+                    live = live[np.lexsort((cid[live], -s[live]))]   # most similar first
+                    ratings = c[np.ix_(live, pos)]                    # candidates x target users
+                    ok = ratings != 0
+                    keep = ok & (np.cumsum(ok, axis=0) <= n_neighbors)
+                    ci, ui = np.nonzero(keep)
+                    cols["user_id"].append(users[ui])
+                    cols["item_id"].append(np.full(len(ci), item))
+                    cols["j"].append(cid[live][ci])
+                    cols["score"].append(s[live][ci])
+                    cols["r"].append(ratings[ci, ui])
+        if not cols["user_id"]:
+            return run(targets.iloc[0:0], cands)
+        return pd.DataFrame({k: np.concatenate(v) for k, v in cols.items()})
+    return run
+
+
+def knn_neighbours(vectors: DataFrame, targets: DataFrame, n_neighbors: int,
+                   block_size: int = SPARSE_BLOCK_SIZE) -> DataFrame:
+    """For each target (user_id, item_id), its ``n_neighbors`` best rated items by cosine.
+
+    ``vectors``: item rating vectors (id, idx = user ids, val = ratings, norm).
+    A neighbour of target (u, i) is an item j != i that u rated (its vector holds
+    u) with similarity to i above 0; the best are the most similar, ties to the
+    smaller j.  Target-item blocks are co-grouped with candidate-item blocks; each
+    group computes the block's similarities and keeps at most ``n_neighbors`` rows
+    per target, so neither a similarity table nor per-user item pairs exist.
+    Output: user_id, item_id, j, score, r (u's rating of j).
+    """
+    blocks = max(1, math.ceil(vectors.count() / block_size))
+    wanted = targets.groupBy("item_id").agg(F.collect_list("user_id").alias("tusers"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    q = (vectors.join(wanted, vectors["id"] == wanted["item_id"]).drop("item_id")
+         .withColumn("qblk", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+         .withColumn("cblk", every))
+    c = (vectors.select(F.col("id").alias("cid"), F.col("idx").alias("cidx"), F.col("val").alias("cval"),
+                        F.col("norm").alias("cnorm"))
+         .withColumn("cblk", F.pmod(F.xxhash64("cid"), F.lit(blocks)).cast("int"))
+         .withColumn("qblk", every))
+    pairs = (q.groupBy("qblk", "cblk").cogroup(c.groupBy("qblk", "cblk"))
+             .applyInPandas(_knn_block(n_neighbors),
+                            "user_id BIGINT, item_id BIGINT, j BIGINT, score DOUBLE, r DOUBLE"))
+    w = Window.partitionBy("user_id", "item_id").orderBy(F.col("score").desc(), F.col("j"))
+    return pairs.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n_neighbors).drop("_n")
