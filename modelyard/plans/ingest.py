@@ -22,14 +22,6 @@ from modelyard.sources.tables import read_table
 USER_TEXT_COLUMNS = ("gender", "occupation", "zip_code")
 
 
-def split_valid_ratings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid lines, quarantined lines with ``reason``); together they hold every line once."""
-    tagged = lines.select(*RATING_COLUMNS, invalid_reason("rating").alias("reason"))
-    valid = tagged.where(F.col("reason").isNull()).select(*RATING_COLUMNS)
-    quarantine = tagged.where(F.col("reason").isNotNull())
-    return valid, quarantine
-
-
 QUARANTINE_SCHEMA = ("seq BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, "
                      "rated_at TIMESTAMP, reason STRING, status STRING")
 

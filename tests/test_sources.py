@@ -80,3 +80,12 @@ def test_builtin_metric_wrappers(spark):
     r = builtin_ranking_metrics(lists, rel, 3)
     assert r["map_at_k"] == pytest.approx(0.351852, abs=1e-6) and r["ndcg_at_k"] == pytest.approx(0.444949, abs=1e-6)
 
+
+
+def test_sort_ratings_positions(spark):
+    from modelyard.operators.cleaning import sort_ratings
+    rows = [(1, 1, 10), (2, 2, 10), (3, 1, 2), (4, 1, 30), (5, 2, 20), (6, 3, 10),
+            (7, 2, 30), (8, 1, 40), (9, 2, 5), (10, 3, 20)]
+    df = spark.createDataFrame(rows, "seq bigint, user_id bigint, item_id bigint").repartition(3)
+    got = {r["seq"]: r["pos"] for r in sort_ratings(df).collect()}
+    assert [s for s, _ in sorted(got.items(), key=lambda kv: kv[1])] == [3, 1, 4, 8, 9, 2, 5, 7, 6, 10]
