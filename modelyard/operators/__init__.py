@@ -1,0 +1 @@
+"""Reusable DataFrame operators that the jobs in ``modelyard.plans`` compose."""

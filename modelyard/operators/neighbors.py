@@ -11,7 +11,10 @@ candidates per query before the final per-query ``row_number() <= k``.
 
 Dense vectors (embeddings) and sparse ones (ratings over users, term weights)
 share the machinery; a sparse block is expanded to a dense matrix over only the
-dimensions that occur in the candidate block.
+dimensions that occur in the candidate block.  The same co-grouping serves two
+recommendation tasks: unseen top-k by factor dot products (seen items masked in
+the block) and item k-NN neighbours (each target's best rated neighbours picked
+inside the block).
 """
 
 from __future__ import annotations
