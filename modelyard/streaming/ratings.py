@@ -77,6 +77,9 @@ def item_stats_stream(lines: DataFrame, table_path: str, checkpoint: str,
         (batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("append").partitionBy("batch").parquet(table_path))
 
+    # An empty, typed table exists from the start, so readers work before any batch.
+    (lines.sparkSession.createDataFrame([], STATS_SCHEMA)
+     .write.mode("append").partitionBy("batch").parquet(table_path))
     writer = (stats.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now, None)
