@@ -1,4 +1,7 @@
 -- Sender and subject present; whether the Lines header is a number equal to the body's LF count.
+-- Continuation lines are joined after one space with their leading blanks removed; RE2 has no
+-- lookahead, so a continuation's trailing blanks are kept when another continuation follows it
+-- (the Spark job trims them).
 WITH parts AS (
   SELECT path, text,
          regexp_matches(text, '(?s)\A(?:[^\n]*\n)*?\r?\n') AS has_empty,

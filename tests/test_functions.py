@@ -58,6 +58,14 @@ def test_body_and_headers(spark):
     assert rows[3]["h"] == {}
 
 
+def test_continuation_lines_join_trimmed(spark):
+    # Made-up header block: two continuation lines with surrounding blanks.
+    text = "Organization: Some  \n\t Place \n  Town\t\nLines: 1\n\nx\n"
+    df = spark.createDataFrame([(text,)], "text string")
+    h = df.select(F.map_from_entries(header_entries("text")).alias("h")).first()["h"]
+    assert h == {"organization": "Some   Place Town", "lines": "1"}
+
+
 def test_tokens_and_line_count(spark):
     df = spark.createDataFrame([("Hello, WORLD! null NULL 123 a1 ÉCOLE\tcafé 42x",)], "t string")
     row = df.select(tokens_of("t").alias("tok"), count_lf(F.lit("a\nb\n")).alias("n")).first()
