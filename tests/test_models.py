@@ -118,3 +118,15 @@ def test_als_cross_validation_has_one_best(spark):
     assert len(out) == 4 and sum(r["best"] for r in out) == 1
     best = [r for r in out if r["best"]][0]
     assert best["mean_rmse"] == pytest.approx(min(r["mean_rmse"] for r in out))
+
+
+def test_message_clusters_laws(spark):
+    out = messages.message_clusters(spark, sf_dir(SF)).cache()
+    rows = out.collect()
+    assert len(rows) == len({r["path"] for r in rows})
+    assert all(0 <= r["cluster"] < 20 and r["distance"] >= 0 for r in rows)
+    by_path = {r["path"]: r["cluster"] for r in rows}
+    copies = messages.crosspost_groups(spark, sf_dir(SF)).where("same_text").collect()
+    for c in copies:
+        clusters = {by_path.get(f"{c['split']}/{g}/{c['message_id']}") for g in c["groups"]}
+        assert len(clusters) == 1
