@@ -8,6 +8,7 @@ dynamic programme over the other lengths picks the set that fills it best.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,39 +18,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Words whose ids a task remembers, and tokens it packs together; both only bound memory.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 POOL_TOKENS = 6_000_000
 
 PIECE = ("start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
-class WordTokenizer:
-    """Token ids of texts as little-endian 32-bit values, remembering words already seen.
+# How byte-level vocabularies write bytes: printable Latin-1 as itself, the others from U+0100 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LETTERS = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
-    The tokenizer must treat ASCII white space as a boundary, as word-level BPE does; then
-    the ids of a text are those of its parts between white space, one after the other.
+
+class WordIds(dict):
+    """Token ids of words as little-endian 32-bit values, worked out when first asked for.
+
+    The tokenizer must be word-level BPE: A-Z in lower case, and white space and the change
+    from letters to other characters as boundaries.  The ids of a text are then those of
+    its words, one after the other.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        words = [(t or "").encode().split() for t in texts]
-        new = set().union(*words).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = set().union(*words)
-        new = list(new)
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            for word, e in zip(part, encoded):
-                self.known[word] = np.array(e.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        if word[-1] in b".," and word[:-1].decode()[-1:].isalnum():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            text = word.decode()
+            low = text.lower()
+            if low.isalpha() and (low.isascii() or max(low) < "\u0250"):
+                # A Latin word is one unit of the model, so the steps before it can be left out.
+                letters = low if low.isascii() else low.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                found = [t.id for t in self.tokenizer.model.tokenize(letters)]
+            else:
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[word] = ids
+        return ids
+
+    def of_text(self, text: str | None) -> bytes:
+        """The ids of a whole text; none for a null or empty one."""
+        raw = (text or "").encode()
+        # The names of special tokens such as <|endoftext|> keep their case.
+        words = (raw if b"<|" in raw else raw.lower()).split()
+        return b"".join(map(self.__getitem__, words))
 
 
 def best_fill(lengths: dict[int, int], capacity: int) -> dict[int, int]:
@@ -160,7 +178,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
         raise ValueError("the sequence length must be a power of two")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        word_ids = WordIds(tokenizer_file)
         end = np.array([end_id], dtype="<u4").tobytes()
         packer = _Packer(size, TaskContext.get().partitionId() << 33)
         keys: list = []
@@ -180,8 +198,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
                 part = batch.slice(at, 256)
                 first = len(keys)
                 keys += part[0].to_pylist()
-                for i, ids in enumerate(tokenizer.encode(part[1].to_pylist())):
-                    rows += packer.add(first + i, ids + end)
+                for i, value in enumerate(part[1]):
+                    rows += packer.add(first + i, word_ids.of_text(value.as_py()) + end)
                 if packer.tokens > POOL_TOKENS:
                     rows += packer.pack(last=False)
                 if len(rows) > 2000:
