@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.batches import similar_length_blocks
+from modelyard.llm.sampling import about
 from modelyard.session import output_path
 
 END = b"\n"  # no word holds white space
@@ -276,8 +277,8 @@ def _expected_counts(encoded: DataFrame, model: HiddenMarkov) -> np.ndarray:
 
 def fit_hidden_markov(encoded: DataFrame, states: int = 8, passes: int = 2, first_guess_rows: int = 1500,
                       first_guess_passes: int = 15, seed: int = 3) -> HiddenMarkov:
-    """Baum-Welch over all texts, from a first guess made on ``first_guess_rows`` of them."""
-    few = encoded.orderBy(F.xxhash64("row")).limit(first_guess_rows).select("symbols").toPandas()["symbols"]
+    """Baum-Welch over all texts, from a first guess made on about ``first_guess_rows`` of them."""
+    few = about(encoded, "row", first_guess_rows).select("symbols").toPandas()["symbols"]
     texts = [np.frombuffer(x, dtype="<u2") for x in few]
     counts = np.bincount(np.concatenate(texts), minlength=SYMBOLS) if texts else np.zeros(SYMBOLS)
     model = HiddenMarkov.initial(states, counts, seed)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelyard.llm.sampling import about
 from modelyard.llm.vectors import matrix, vectors
 
 
@@ -108,7 +109,7 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, key: str = "vec_id", v
     """
     spark = rows.sparkSession
     usable = vectors(rows.withColumn("_query", F.coalesce(is_query, F.lit(False))), key, vector)
-    sample = usable.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toArrow()["vector"]
+    sample = about(usable, "id", sample_rows).select("vector").toArrow()["vector"]
     if not len(sample):
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     shared = spark.sparkContext.broadcast(Forest.grow(matrix(sample), trees, depth, seed))

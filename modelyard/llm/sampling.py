@@ -20,3 +20,12 @@ def rows_per_label(rows: DataFrame, key: str, label: str, limit: int) -> DataFra
     order = Window.partitionBy(label).orderBy(F.xxhash64(key), F.col(key))
     return (rows.select(key, label).where(F.col(key).isNotNull() & F.col(label).isNotNull())
             .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= limit).drop("_n"))
+
+
+def about(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """All rows, or about ``limit`` of them chosen by a hash of the key when there are more.
+
+    Each task decides on its own rows, so no candidates are gathered anywhere.
+    """
+    step = max(1, rows.count() // limit)
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(step)) == 0)
