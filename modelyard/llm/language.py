@@ -66,7 +66,7 @@ def _word_scripts(block: LetterBlock) -> np.ndarray:
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
                   rows_per_language: int = 2000) -> LanguageModel:
-    """Learn trigram and script frequencies from at most ``rows_per_language`` rows a language."""
+    """Learn trigram and script frequencies from about ``rows_per_language`` rows a language at most."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     chosen = rows_per_label(rows.where("text is not null"), "key", "lang", rows_per_language)
 

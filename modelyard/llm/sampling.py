@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,14 +12,13 @@ def fold_of(key: str, folds: int):
 
 
 def rows_per_label(rows: DataFrame, key: str, label: str, limit: int) -> DataFrame:
-    """At most ``limit`` (key, label) rows of each label, chosen by a hash of the key.
+    """All (key, label) rows of a label, or about ``limit`` chosen by a hash of the key when there are more.
 
-    Spark keeps only ``limit`` rows per label and task before the shuffle, so a label
-    with most of the rows does not land in one task.
+    Only the labels' counts are gathered; each task decides on its own rows.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), F.col(key))
-    return (rows.select(key, label).where(F.col(key).isNotNull() & F.col(label).isNotNull())
-            .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= limit).drop("_n"))
+    rows = rows.select(key, label).where(F.col(key).isNotNull() & F.col(label).isNotNull())
+    steps = rows.groupBy(label).agg(F.ceil(F.count("*") / limit).alias("_step"))
+    return rows.join(steps, label).where(F.pmod(F.xxhash64(key), "_step") == 0).select(key, label)
 
 
 def about(rows: DataFrame, key: str, limit: int) -> DataFrame:
@@ -27,5 +26,5 @@ def about(rows: DataFrame, key: str, limit: int) -> DataFrame:
 
     Each task decides on its own rows, so no candidates are gathered anywhere.
     """
-    step = max(1, rows.count() // limit)
+    step = max(1, -(-rows.count() // limit))
     return rows.where(F.pmod(F.xxhash64(key), F.lit(step)) == 0)

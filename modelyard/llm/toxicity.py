@@ -123,7 +123,7 @@ def _train(texts: list[str], toxic: np.ndarray, weights: np.ndarray, window: int
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic",
                  key: str = "doc_id", rows_per_class: int = 2000, max_chars: int = 20_000, window: int = 3,
                  size: int = 8, passes: int = 12, seed: int = 7) -> ToxicityModel:
-    """Train on at most ``rows_per_class`` labelled rows of each class of at most ``max_chars``.
+    """Train on about ``rows_per_class`` labelled rows a class at most, none longer than ``max_chars``.
 
     Classes are weighted by their share of all labelled rows, so scores keep the real
     odds.  With no labelled row, or rows of one class only, every score is that class's.
@@ -132,11 +132,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label:
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     fitting = rows.where(F.length("text").between(1, max_chars)).select("key")
     usable = known.groupBy("key").agg(F.max("label").alias("label")).join(fitting, "key", "left_semi")
-    usable = usable.persist()
     sizes = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     chosen = rows_per_label(usable, "key", "label", rows_per_class)
     sample = rows.join(F.broadcast(chosen), "key").select("key", "text", "label").toPandas()
-    usable.unpersist()
     sample = sample.sort_values(["key", "text"])
     toxic = sample["label"].to_numpy(np.float64)
     if len(sizes) < 2:
