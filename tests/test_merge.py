@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from oracle import compare, spark_rows
 from modelyard.plans.log_reports import merge_latest
 from modelyard.sources.tables import read_table

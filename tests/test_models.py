@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from modelyard.operators import clustering as K
 from modelyard.operators.factorization import fit_factors
 from modelyard.operators.ratings import current_ratings

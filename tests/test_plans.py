@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from modelyard.plans import classifier_quality, evaluation, log_reports, rating_quality
 
 SF = "sf0.01"

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from oracle import compare, spark_rows
 from modelyard.streaming.ratings import (
     ingest_ratings_stream, item_stats_stream, read_ingested, read_item_stats, read_ratings_stream)
