@@ -66,24 +66,25 @@ def _links_of_task(kinds: np.ndarray, keys: np.ndarray, prints: np.ndarray, dist
     """
     found = [(np.empty(0, np.uint64), np.empty(0, np.uint64))]
     for kind, (blank, _) in enumerate(_variants(distance)):
-        own = np.flatnonzero(kinds == kind)
-        order = own[np.lexsort((prints[own] & blank, keys[own]))]
-        key, value = keys[order], prints[order]
+        key, value = keys[kinds == kind], prints[kinds == kind]
+        order = np.argsort(key)
+        key, value = key[order], value[order]
         shared = np.zeros(len(key), dtype=bool)
         same = key[1:] == key[:-1]
         shared[1:] |= same
         shared[:-1] |= same
-        key, value = key[shared], value[shared]
-        if not len(key):
+        if not shared.any():
             continue
         # The key has 0 in all blanked bits, so key | blanked bits names a variant and a block value.
-        full = key | (value & blank)
+        full = (key | (value & blank))[shared]
+        order = np.argsort(full)
+        full, value = full[order], value[shared][order]
         new = np.r_[True, full[1:] != full[:-1]]
         firsts, names = value[new], full[new]
         found.append((value[~new], firsts[np.cumsum(new) - 1][~new]))
         if distance % 2:
             bits = [p for p in range(64) if int(blank) >> p & 1]
-            exact = (value & ~blank) == key
+            exact = (value & ~blank) == (full & ~blank)
             values = np.sort(value[exact])
             for mask in _flips(bits, 1, 1):
                 at = np.minimum(np.searchsorted(names, names ^ mask), len(names) - 1)
