@@ -139,7 +139,8 @@ class PieceCoder:
     def _learn(self, parts: list[str]) -> None:
         """Encode parts of one length and remember their ids."""
         length = len(parts[0])
-        codes = np.frombuffer("".join(parts).encode("utf-32-le"), dtype=np.uint32).reshape(-1, length).astype(np.uint64)
+        joined = "".join(parts).replace(" ", SPACE)
+        codes = np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32).reshape(-1, length).astype(np.uint64)
         table = self._piece_table(codes)
         ends = self._merge(table) if self.merges else self._viterbi(table)
         chosen = np.full((len(parts), length), -1, dtype=np.int32)  # -1: inside a piece
@@ -159,7 +160,7 @@ class PieceCoder:
                 self.known[part] = raw[4 * first:4 * stop]
             else:
                 own: list[int] = []
-                for char, piece in zip(part, row.tolist()):
+                for char, piece in zip(part.replace(" ", SPACE), row.tolist()):
                     own += [piece] if piece >= 0 else [self.bytes_from + b for b in char.encode()] if piece == -2 else []
                 self.known[part] = np.array(own, dtype="<i4").tobytes()
             first = stop
@@ -177,11 +178,7 @@ class PieceCoder:
         for length, parts in by_length.items():
             step = max(1, 200_000 // length)
             for i in range(0, len(parts), step):
-                group = parts[i:i + step]
-                spaced = [p.replace(" ", SPACE) for p in group]
-                self._learn(spaced)
-                for part, own in zip(group, spaced):
-                    self.known[part] = self.known.pop(own)
+                self._learn(parts[i:i + step])
         return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), dtype="<i4") for parts in split]
 
     def decode(self, ids: np.ndarray) -> str:
