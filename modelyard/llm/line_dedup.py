@@ -66,10 +66,10 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     runs = repeated_runs(docs, key, text, min_words)
     docs = docs.drop("removed_lines")
-    named = docs.withColumn("_version", F.xxhash64(text))
-    joined = named.join(runs, named[key].eqNullSafe(runs["doc"]) & (named["_version"] == runs["version"]), "left")
-    lines = F.split(text, "\n")
-    kept = F.filter(lines, lambda _, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))
-    cut = F.when(F.col("runs").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    removed = F.aggregate(F.coalesce("runs", F.array()), F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
-    return joined.select(*(cut.alias(c) if c == text else named[c] for c in docs.columns), removed.alias("removed_lines"))
+    same = docs[key].eqNullSafe(runs["doc"]) & (F.xxhash64(docs[text]) == runs["version"])
+    found = runs["runs"]
+    kept = F.filter(F.split(docs[text], "\n"), lambda _, i: ~F.exists(found, lambda r: i.between(r["first"], r["last"])))
+    cut = F.when(found.isNull(), docs[text]).otherwise(F.array_join(kept, "\n"))
+    removed = F.aggregate(F.coalesce(found, F.array()), F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
+    return docs.join(runs, same, "left").select(
+        *(cut.alias(c) if c == text else docs[c] for c in docs.columns), removed.alias("removed_lines"))
