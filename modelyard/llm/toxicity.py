@@ -1,8 +1,8 @@
 """Toxicity scores from averaged subword embeddings and a linear softmax.
 
-A window of a few words is a bag of character n-grams.  Their vectors are averaged
-and a linear softmax gives the window's odds of being toxic; a text is as toxic as
-its worst window, so one insult counts in a text of any length.  Vectors and softmax
+A window of words, by default one word, is a bag of character n-grams.  Their vectors are
+averaged and a linear softmax gives the window's odds of being toxic; a text is as toxic
+as its worst window, so one insult counts in a text of any length.  Vectors and softmax
 are trained together.  A misspelt word shares most n-grams with the word it hides.
 """
 
@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,8 +71,11 @@ def _window_sums(per_word: np.ndarray, first_word: np.ndarray, window: int) -> n
 
 
 def _train(texts: list[str], toxic: np.ndarray, weights: np.ndarray, window: int, size: int,
-           passes: int, seed: int) -> ToxicityModel:
-    """Fit the n-gram vectors and the softmax by Adam on the worst window of each text."""
+           steps: int, seed: int) -> ToxicityModel:
+    """Fit the n-gram vectors and the softmax by Adam on the worst window of each text.
+
+    Whole passes over the texts are made until there are ``steps`` updates.
+    """
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (1 << BUCKET_BITS, size)).astype(np.float32)
     softmax = random.normal(0, 0.5, size).astype(np.float32)
@@ -89,7 +93,7 @@ def _train(texts: list[str], toxic: np.ndarray, weights: np.ndarray, window: int
         per_word = np.add.reduceat(valid.sum(axis=0), first[:-1])
         parts.append((group, grams.T.ravel()[keep].astype(np.int32), np.concatenate([[0], np.cumsum(per_word)]), block.first_word))
     step = 0
-    for _ in range(passes):
+    for _ in range(-(-steps // max(1, len(parts)))):
         for p in random.permutation(len(parts)):
             group, grams, word_at, first_word = parts[p]
             filled = np.flatnonzero(np.diff(first_word))
@@ -120,30 +124,37 @@ def _train(texts: list[str], toxic: np.ndarray, weights: np.ndarray, window: int
     return ToxicityModel(vectors, softmax, float(bias[0]), window)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic",
-                 key: str = "doc_id", rows_per_class: int = 2000, max_chars: int = 20_000, window: int = 3,
-                 size: int = 8, passes: int = 12, seed: int = 7) -> ToxicityModel:
-    """Train on about ``rows_per_class`` labelled rows a class at most, none longer than ``max_chars``.
+def training_sample(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
+                    rows_per_class: int = 2000, max_chars: int = 20_000) -> tuple[pd.DataFrame, dict[int, int]]:
+    """(key, text, label) of about ``rows_per_class`` keys a class at most, and the number of usable keys a class.
 
-    Classes are weighted by their share of all labelled rows, so scores keep the real
-    odds.  With no labelled row, or rows of one class only, every score is that class's.
+    A key with several labels is toxic if one of them is; of its texts the first in order counts.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    fitting = rows.where(F.length("text").between(1, max_chars)).select("key")
-    usable = known.groupBy("key").agg(F.max("label").alias("label")).join(fitting, "key", "left_semi")
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length("text").between(1, max_chars))
+    usable = known.groupBy("key").agg(F.max("label").alias("label")).join(rows.select("key"), "key", "left_semi")
     sizes = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     chosen = rows_per_label(usable, "key", "label", rows_per_class)
-    sample = rows.join(F.broadcast(chosen), "key").select("key", "text", "label").toPandas()
-    sample = sample.sort_values(["key", "text"])
-    toxic = sample["label"].to_numpy(np.float64)
+    sample = rows.join(F.broadcast(chosen), "key").groupBy("key").agg(F.min("text").alias("text"), F.max("label").alias("label"))
+    return sample.toPandas().sort_values("key", ignore_index=True), sizes
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic",
+                 key: str = "doc_id", rows_per_class: int = 2000, max_chars: int = 20_000, window: int = 1,
+                 size: int = 8, steps: int = 360, seed: int = 7) -> ToxicityModel:
+    """Train on a bounded sample of the labelled rows (see :func:`training_sample`).
+
+    Classes are weighted by their share of all labelled rows, so scores keep the real
+    odds.  With no labelled row, or rows of one class only, every score is that class's.
+    """
+    sample, sizes = training_sample(docs, labels, text, label, key, rows_per_class, max_chars)
     if len(sizes) < 2:
         return ToxicityModel(np.zeros((1 << BUCKET_BITS, 1), np.float32), np.zeros(1, np.float32),
                              30.0 if 1 in sizes else -30.0, window)
     share = np.array([sizes[0], sizes[1]]) / sum(sizes.values())
-    seen = np.bincount(sample["label"], minlength=2) / len(sample)
-    weights = (share / seen)[sample["label"].to_numpy()]
-    return _train(sample["text"].tolist(), toxic, weights, window, size, passes, seed)
+    toxic = sample["label"].to_numpy()
+    weights = (share * len(sample) / np.bincount(toxic, minlength=2))[toxic]
+    return _train(sample["text"].tolist(), toxic.astype(np.float64), weights, window, size, steps, seed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.7) -> DataFrame:
