@@ -75,8 +75,11 @@ def kmeans_cost_sweep(spark: SparkSession, data_dir: str, ks=range(2, 13)) -> Da
     n = vecs.count()
 
     def fit(k):
-        summary = K.fit_kmeans(vecs, k, SEED, 20).summary
-        return k, n, sum(1 for s in summary.clusterSizes if s > 0), float(summary.trainingCost)
+        model = K.fit_kmeans(vecs, k, SEED, 20)
+        centres = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
+        # The summary's cost belongs to the centres before the last update.
+        found = K.assign_to_centres(vecs, centres).agg(F.count_distinct("cluster"), F.sum("distance")).first()
+        return k, n, *found
 
     with ThreadPoolExecutor(max_workers=SWEEP_PARALLELISM) as pool:
         rows = list(pool.map(fit, ks))

@@ -22,6 +22,7 @@ from modelyard.operators.ratings import (
     current_ratings, drop_resent, is_valid_rating, valid_lines)
 from modelyard.session import output_path
 from modelyard.sources.tables import read_table
+from modelyard.sources.versions import read_version, write_version
 
 def _ratings(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "ratings")
@@ -63,8 +64,8 @@ def most_rated_items(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("n_users").desc(), F.col("item_id"))))
     films = read_table(spark, data_dir, "films").select("item_id", "title")
-    return (films.join(F.broadcast(ranked), "item_id", "right")
-            .select("rank", "item_id", "title", "n_users"))
+    titles = films.join(F.broadcast(ranked.select("item_id")), "item_id", "left_semi")
+    return ranked.join(titles, "item_id", "left").select("rank", "item_id", "title", "n_users")
 
 
 def merge_latest(existing: DataFrame | None, lines: DataFrame) -> DataFrame:
@@ -80,12 +81,18 @@ def merge_latest(existing: DataFrame | None, lines: DataFrame) -> DataFrame:
     return current_ratings(merged)
 
 
-def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current rating of every (user, item), written as a keyed table."""
-    table = merge_latest(None, _ratings(spark, data_dir))
-    path = output_path(spark, "latest_ratings")
-    table.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+LATEST_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, seq BIGINT"
+
+
+def latest_ratings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Merge the log into the table of current ratings per (user, item) at ``location``.
+
+    Without a location the table is a new one in the shared folder.
+    """
+    location = location or output_path(spark, "latest_ratings")
+    existing = read_version(spark, location, LATEST_SCHEMA)
+    write_version(merge_latest(existing, _ratings(spark, data_dir)), location)
+    return read_version(spark, location, LATEST_SCHEMA)
 
 
 def latest_ratings_per_user(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -113,37 +120,33 @@ QUALITY_METRICS = ("n_lines", "n_null_rating", "n_bad_rating", "n_null_time", "n
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of problem counts in the log: bad values, copies, re-ratings, unknown keys, late lines.
 
-    One scan and one shuffle of the log feed a GROUPING SETS aggregate with four
-    levels: identical lines (user, item, rating, time), pairs, users and items.
-    Line counts and resent copies come from the first level, re-rated pairs from
-    the second, and lines naming unknown users or films from the per-user and
-    per-item counts checked against the dimensions.  Late lines need log order
-    and use a second, two-column scan.
+    Identical lines and pairs come from one GROUPING SETS aggregate.  Lines that name
+    unknown users or films are counted per user and per film before the join with the
+    dimension.  Late lines need log order and use a scan of their own.
     """
     r = _ratings(spark, data_dir)
     keys = ["user_id", "item_id", "rating", "rated_at"]
-    levels = (r.groupingSets([keys, ["user_id", "item_id"], ["user_id"], ["item_id"]], *keys)
+    levels = (r.groupingSets([keys, ["user_id", "item_id"]], *keys)
               .agg(F.count("*").alias("c"), F.grouping_id().alias("gid")))
-    tuple_level, pair_level, user_level, item_level = 0, 3, 7, 11
-    users = read_table(spark, data_dir, "users").select("user_id").distinct().withColumn("known_user", F.lit(True))
-    films = read_table(spark, data_dir, "films").select("item_id").distinct().withColumn("known_item", F.lit(True))
-    flagged = (levels.join(broadcast_if_small(users), "user_id", "left")
-               .join(broadcast_if_small(films), "item_id", "left"))
-    gid, c, rating = F.col("gid"), F.col("c"), F.col("rating")
-    at_tuple = gid == tuple_level
-    counts = flagged.agg(
+    c, rating, at_tuple = F.col("c"), F.col("rating"), F.col("gid") == 0
+    counts = levels.agg(
         F.sum(F.when(at_tuple, c)).alias("n_lines"),
         F.sum(F.when(at_tuple & rating.isNull(), c)).alias("n_null_rating"),
         F.sum(F.when(at_tuple & rating.isNotNull() & ~is_valid_rating(), c)).alias("n_bad_rating"),
         F.sum(F.when(at_tuple & F.col("rated_at").isNull(), c)).alias("n_null_time"),
         (F.sum(F.when(at_tuple, c)) - F.count_if(at_tuple)).alias("n_resent"),
-        F.count_if((gid == pair_level) & (c >= 2)).alias("n_repeated_pairs"),
-        F.sum(F.when((gid == user_level) & F.col("known_user").isNull(), c)).alias("n_unknown_user"),
-        F.sum(F.when((gid == item_level) & F.col("known_item").isNull(), c)).alias("n_unknown_item"))
+        F.count_if(~at_tuple & (c >= 2)).alias("n_repeated_pairs"))
+
+    def lines_without(table: str, key: str, name: str) -> DataFrame:
+        known = read_table(spark, data_dir, table).select(key)
+        return r.groupBy(key).agg(F.count("*").alias("c")).join(known, key, "left_anti").agg(F.sum("c").alias(name))
+
     late = (prefix_max_before(r.select("seq", "rated_at"), "seq", "rated_at", "max_before")
             .agg(F.count_if(F.col("rated_at") < F.col("max_before")).alias("n_late")))
-    both = counts.select(F.lit(1).alias("k"), "*").join(late.select(F.lit(1).alias("k"), "*"), "k")
-    return both.select(*[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in QUALITY_METRICS])
+    totals = counts.withColumn("k", F.lit(1))
+    for more in (late, lines_without("users", "user_id", "n_unknown_user"), lines_without("films", "item_id", "n_unknown_item")):
+        totals = totals.join(more.withColumn("k", F.lit(1)), "k")
+    return totals.select(*[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in QUALITY_METRICS])
 
 
 def item_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

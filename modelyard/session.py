@@ -29,10 +29,14 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", app_name: str = "modelyard",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs are tuned for."""
+    """Create or reuse a session with the settings the jobs are tuned for.
+
+    ``shuffle_partitions`` is for local sessions; a cluster keeps its own setting.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local["):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

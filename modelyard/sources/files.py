@@ -20,7 +20,7 @@ from modelyard.operators.positions import with_global_position
 
 RAW_RATINGS = "user_id BIGINT, item_id BIGINT, rating DOUBLE, epoch BIGINT"
 RAW_USERS = "user_id BIGINT, age INT, gender STRING, occupation STRING, zip_code STRING"
-RAW_ITEMS = "item_id BIGINT, title STRING, release_date STRING, url STRING"
+RAW_ITEMS = "item_id BIGINT, title STRING, release_date STRING, video_date STRING, url STRING"
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -46,7 +46,7 @@ def read_users(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
 def read_items(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
     """Item records with the release date parsed from ``d-MMM-yyyy`` (NULL when invalid).
 
-    Fields after the fourth (such as genre flags) are ignored.
+    The URL is the fifth field; the fourth (a video release date) and later ones (genre flags) are ignored.
     """
     raw = spark.read.schema(RAW_ITEMS).option("sep", sep).option("quote", "").csv(path)
     return raw.select("item_id", "title", parse_release_date("release_date").alias("release_date"), "url")

@@ -9,24 +9,23 @@ No watermark is used: late lines are never dropped.
   to a parquet file sink partitioned by status; the sink's commit log makes a
   replayed micro-batch invisible until committed, so no line is lost or doubled.
 * :func:`item_stats_stream` keeps per-film count, rating sum and latest time in
-  Spark's state store (update mode).  Each micro-batch appends the rows it
-  changed under ``batch=<id>``; a replay appends identical rows again, and the
-  current table is the newest row of every film across batches.
+  Spark's state store.  Each micro-batch writes the whole table as a new version, and
+  readers take the newest committed one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 from pyspark.sql.streaming import StreamingQuery
 
 from modelyard.operators.ratings import RATING_COLUMNS, invalid_reason, is_valid_rating
 from modelyard.sources.tables import RATINGS
+from modelyard.sources.versions import read_version, write_version
 
 INGEST_SCHEMA = ("seq BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, "
                  "rated_at TIMESTAMP, reason STRING, status STRING")
-STATS_SCHEMA = "item_id BIGINT, n_lines BIGINT, rating_sum DOUBLE, last_rated_at TIMESTAMP, batch BIGINT"
+STATS_SCHEMA = "item_id BIGINT, n_lines BIGINT, rating_sum DOUBLE, last_rated_at TIMESTAMP"
 
 
 def read_ratings_stream(spark: SparkSession, folder: str, file_glob: str = "*",
@@ -38,8 +37,8 @@ def read_ratings_stream(spark: SparkSession, folder: str, file_glob: str = "*",
     return reader.parquet(folder)
 
 
-def _run(writer, available_now: bool, max_batches: int | None) -> StreamingQuery:
-    if available_now and max_batches is None:
+def _run(writer, available_now: bool) -> StreamingQuery:
+    if available_now:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime="0 seconds").start()
 
@@ -54,7 +53,7 @@ def ingest_ratings_stream(lines: DataFrame, table_path: str, checkpoint: str,
     writer = (tagged.writeStream.format("parquet").partitionBy("status")
               .option("checkpointLocation", checkpoint).option("path", table_path)
               .outputMode("append"))
-    return _run(writer, available_now, None)
+    return _run(writer, available_now)
 
 
 def read_ingested(spark: SparkSession, table_path: str, status: str = "valid") -> DataFrame:
@@ -71,28 +70,13 @@ def item_stats_stream(lines: DataFrame, table_path: str, checkpoint: str,
              .agg(F.count("*").alias("n_lines"), F.sum("rating").alias("rating_sum"),
                   F.max("rated_at").alias("last_rated_at")))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Append only: a replayed micro-batch re-appends the same rows, which the
-        # reader collapses, so nothing written earlier is ever deleted.
-        (batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").partitionBy("batch").parquet(table_path))
-
-    # An empty, typed table exists from the start, so readers work before any batch.
-    (lines.sparkSession.createDataFrame([], STATS_SCHEMA)
-     .write.mode("append").partitionBy("batch").parquet(table_path))
-    writer = (stats.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = (stats.writeStream.outputMode("complete")
+              .foreachBatch(lambda batch, number: write_version(batch, table_path, number))
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now, None)
+    return _run(writer, available_now)
 
 
 def read_item_stats(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current statistics: each film's row from the newest batch that changed it.
-
-    A batch replayed after a failure wrote identical rows twice; any one of them
-    stands for the batch.
-    """
-    rows = spark.read.schema(STATS_SCHEMA).parquet(table_path)
-    w = Window.partitionBy("item_id").orderBy(F.col("batch").desc())
-    return (rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
-            .select("item_id", "n_lines", (F.col("rating_sum") / F.col("n_lines")).alias("mean_rating"),
-                    "last_rated_at"))
+    """The statistics after the newest committed batch."""
+    return read_version(spark, table_path, STATS_SCHEMA).select(
+        "item_id", "n_lines", (F.col("rating_sum") / F.col("n_lines")).alias("mean_rating"), "last_rated_at")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.dates import parse_release_date
 from modelyard.functions.strings import is_ascii_digits, is_missing, null_if_missing
-from modelyard.functions.text import body_of, count_lf, header_entries, tokens_of
+from modelyard.functions.text import body_of, count_lf, header_block_of, header_entries, tokens_of
 
 
 def _one_col(spark, values, expr, dtype="string"):
@@ -63,7 +63,16 @@ def test_continuation_lines_join_trimmed(spark):
     text = "Organization: Some  \n\t Place \n  Town\t\nLines: 1\n\nx\n"
     df = spark.createDataFrame([(text,)], "text string")
     h = df.select(F.map_from_entries(header_entries("text")).alias("h")).first()["h"]
-    assert h == {"organization": "Some   Place Town", "lines": "1"}
+    assert h == {"organization": "Some Place Town", "lines": "1"}
+
+
+def test_long_text_without_an_empty_line(spark):
+    # Made-up text of very many lines.
+    text = "a line: of text\n" * 200_000
+    df = spark.createDataFrame([(text,), (None,)], "text string")
+    rows = df.select(body_of("text").alias("body"), header_block_of("text").alias("head")).collect()
+    assert (rows[0]["body"], rows[0]["head"]) == ("", text)
+    assert (rows[1]["body"], rows[1]["head"]) == (None, None)
 
 
 def test_tokens_and_line_count(spark):

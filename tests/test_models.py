@@ -1,11 +1,14 @@
 """Fitted models: invariants that hold whatever the fit converges to."""
 
+import tempfile
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from table_folders import sf_dir
 from modelyard.operators import clustering as K
-from modelyard.operators.factorization import fit_factors
+from modelyard.operators.factorization import fit_factors, load_factors
 from modelyard.operators.ratings import current_ratings
 from modelyard.plans import embeddings, messages, recommenders
 from modelyard.sources.tables import read_table
@@ -37,6 +40,13 @@ def test_fit_kmeans_laws(spark):
     assert sorted(r["cluster"] for r in out) == list(range(10))
     assert sum(r["size"] for r in out) == n
     assert all(len(r["center"]) == 64 for r in out)
+    vecs = embeddings.usable_vectors(spark, data)
+    rows = K.assign_to_centres(vecs, [(r["cluster"], r["center"]) for r in out]).join(vecs, "vec_id").collect()
+    for r in out:
+        own = np.array([x["vec"] for x in rows if x["cluster"] == r["cluster"]])
+        assert np.allclose(own.mean(axis=0), r["center"], atol=0.05)
+    whole = np.array([x["vec"] for x in rows])
+    assert sum(x["distance"] for x in rows) <= ((whole - whole.mean(axis=0)) ** 2).sum()
 
 
 def test_kmeans_cost_sweep_laws(spark):
@@ -72,6 +82,11 @@ def test_factor_model_keeps_64_bit_ids(spark):
     got = {(r["user_id"], r["item_id"]): r["prediction"] for r in pred.collect()}
     assert got[(big, big * 3)] == got[(big, big * 3)] and got[(5, 5)] != got[(5, 5)]  # NaN when unknown
 
+    path = tempfile.mkdtemp(prefix="factors-") + "/model"
+    model.save(path)
+    before, after = (sorted(map(tuple, m.predict(df).collect())) for m in (model, load_factors(spark, path)))
+    assert before == after and len(before) == len(rows)
+
 
 def test_recommend_top_k_laws(spark):
     data = sf_dir(SF)
@@ -113,6 +128,13 @@ def test_text_classifiers_beat_baselines(spark):
     assert auc > 0.5
 
 
+def test_no_term_is_dropped(spark):
+    # Made-up terms, more than a vocabulary holds by default.
+    docs = spark.range(300_000).groupBy((F.col("id") % 50).alias("doc")).agg(
+        F.collect_list(F.concat(F.lit("t"), F.col("id"))).alias("tokens"))
+    assert len(messages.count_terms(docs, "tf").fit(docs).vocabulary) == 300_000
+
+
 def test_als_cross_validation_has_one_best(spark):
     out = recommenders.als_cross_validation(spark, sf_dir("sf0.001")).collect()
     assert len(out) == 4 and sum(r["best"] for r in out) == 1

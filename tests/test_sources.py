@@ -43,6 +43,7 @@ def test_read_users_items_and_lookups(spark):
     assert [r["zip_code"] for r in u] == ["07102", "A1B2C"] and u[1]["occupation"] == "none"
     it = read_items(spark, items).orderBy("item_id").collect()
     assert it[0]["release_date"] == dt.date(1995, 1, 1) and it[1]["release_date"] is None
+    assert [r["url"] for r in it] == ["http://x", None]
     g = read_lookup(spark, genres, "genre STRING, genre_id INT").collect()
     assert [(r["genre"], r["genre_id"]) for r in g] == [("unknown", 0), ("Children's", 3)]
 

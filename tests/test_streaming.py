@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from table_folders import sf_dir
 from oracle import compare, spark_rows
+from modelyard.plans import log_reports, streams
 from modelyard.streaming.ratings import (
     ingest_ratings_stream, item_stats_stream, read_ingested, read_item_stats, read_ratings_stream)
 from modelyard.sources.tables import read_table
@@ -56,3 +57,26 @@ def test_item_stats_restarts(spark):
     expected = lines.groupBy("item_id").agg(F.count("*").alias("n_lines"), F.avg("rating").alias("mean_rating"),
                                            F.max("rated_at").alias("last_rated_at"))
     assert not compare(spark_rows(got), spark_rows(expected))
+
+
+def _log_folders(spark) -> tuple[str, list]:
+    """A tables folder whose log has only its first half yet, and the other half."""
+    folder = tempfile.mkdtemp(prefix="stream-tables-")
+    ratings = read_table(spark, sf_dir("sf0.001"), "ratings")
+    first = F.pmod(F.xxhash64("seq"), F.lit(2)) == 0
+    ratings.where(first).repartition(3).write.parquet(f"{folder}/ratings.parquet")
+    return folder, ratings.where(~first)
+
+
+def test_jobs_continue_at_their_location(spark):
+    folder, rest = _log_folders(spark)
+    out = tempfile.mkdtemp(prefix="continued-")
+    jobs = {"ingest": streams.ratings_stream_ingest, "stats": streams.streaming_item_stats, "latest": log_reports.latest_ratings}
+    halves = {name: job(spark, folder, f"{out}/{name}").count() for name, job in jobs.items()}
+    rest.repartition(2).write.mode("append").parquet(f"{folder}/ratings.parquet")
+    for name, job in jobs.items():
+        whole = job(spark, folder, f"{out}/{name}")
+        # The same table as one file, read in one run
+        expected = job(spark, sf_dir("sf0.001"))
+        assert not compare(spark_rows(whole), spark_rows(expected))
+        assert halves[name] < whole.count() or name == "stats"
