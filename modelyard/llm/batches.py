@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import types as T
 
 # Texts handled together; bounds the temporary arrays, not what is processed.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 
 
 def similar_length_blocks(sizes, limit: int = BLOCK_CHARS) -> Iterator[np.ndarray]:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Words whose ids a task remembers, and tokens it packs together; both only bound memory.
-REMEMBERED_WORDS = 700_000
-POOL_TOKENS = 6_000_000
+REMEMBERED_WORDS = 250_000
+POOL_TOKENS = 2_000_000
 
 PIECE = ("start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
 

@@ -22,6 +22,7 @@ from modelyard.llm.sampling import rows_per_label
 
 BUCKET_BITS = 18
 GRAM_LENGTHS = (3, 4, 5, 6)
+SCORED_CHARS = 250_000  # in one block; bounds the temporary arrays
 _MULTIPLIER = np.uint32(0x01000193)
 
 
@@ -172,7 +173,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", th
         for batch in batches:
             texts = [t or "" for t in batch[text].to_pylist()]
             result = np.zeros(len(texts))
-            for rows in similar_length_blocks([len(t) for t in texts]):
+            for rows in similar_length_blocks([len(t) for t in texts], SCORED_CHARS):
                 block = LetterBlock([texts[i] for i in rows])
                 if not len(block.start):
                     continue
