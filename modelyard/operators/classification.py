@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.operators.joins import broadcast_if_small
 from modelyard.operators.positions import running_totals_desc
 
 # Decision thresholds 0.1, 0.2, ..., 0.9 as the doubles nearest those decimals.
@@ -126,6 +127,31 @@ def area_under_roc(df: DataFrame, by=("model",), label: str = "label", score: st
     return curve_areas(df, by, label, score).select(*by, "n", F.col("auc_roc").alias("auc"))
 
 
+def best_f1_threshold(train: DataFrame, test: DataFrame, by=("model",), label: str = "label",
+                      score: str = "score") -> DataFrame:
+    """Per group the ``train`` score with the greatest F1 (ties: the greatest), applied to ``test``.
+
+    Only distinct scores with their label counts are joined, so a group of any size
+    costs one aggregate.
+    """
+    by = list(by)
+    points = curve_points(train, by, label, score)
+    f1 = F.lit(2.0) * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("n_pos"))
+    best = (points.groupBy(*by).agg(F.max(F.struct(f1.alias("f1"), "score")).alias("b"))
+            .select(*by, F.col("b.score").alias("threshold"), F.col("b.f1").alias("train_f1")))
+    above = F.col("score") >= F.col("threshold")
+    reached = (score_counts(test, by, label, score).join(broadcast_if_small(best), by).groupBy(*by)
+               .agg(F.sum(F.col("pos") + F.col("neg")).alias("n_test"),
+                    F.sum(F.when(above, F.col("pos")).otherwise(0)).alias("tp"),
+                    F.sum(F.when(above, F.col("neg")).otherwise(0)).alias("fp"),
+                    F.sum(F.when(above, 0).otherwise(F.col("pos"))).alias("fn")))
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return (best.join(reached, by, "left").fillna(0, subset=["n_test", "tp", "fp", "fn"])
+            .select(*by, "threshold", "train_f1", "n_test", "tp", "fp", "fn",
+                    _ratio(tp, tp + fp).alias("precision"), _ratio(tp, tp + fn).alias("recall"),
+                    _ratio(2 * tp, 2 * tp + fp + fn).alias("test_f1")))
+
+
 def classifier_report(df: DataFrame, by=("model",), label: str = "label", score: str = "score",
                       threshold: float = 0.5) -> DataFrame:
     """Accuracy, precision and recall at ``threshold`` and both curve areas per group."""

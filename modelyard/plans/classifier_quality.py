@@ -7,6 +7,7 @@ annotated 0/1 label.  Rows with a NULL label or a NULL/NaN score are ignored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelyard.operators import classification as C
 from modelyard.sources.tables import read_table
@@ -46,6 +47,12 @@ def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.area_under_roc(_scores(spark, data_dir))
 
 
+def choose_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model the score threshold with the best F1 on training messages, and its quality on test messages."""
+    rows = read_table(spark, data_dir, "class_scores").where("label in (0, 1)")
+    return C.best_f1_threshold(rows.where(F.col("path").startswith("train/")), rows.where(F.col("path").startswith("test/")))
+
+
 def classifier_metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per model: accuracy, precision and recall at 0.5 and both curve areas."""
     return C.classifier_report(_scores(spark, data_dir))

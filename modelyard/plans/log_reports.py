@@ -95,6 +95,39 @@ def latest_ratings(spark: SparkSession, data_dir: str, location: str | None = No
     return read_version(spark, location, LATEST_SCHEMA)
 
 
+HISTORY_SCHEMA = ("user_id BIGINT, item_id BIGINT, rating DOUBLE, seq BIGINT, "
+                  "valid_from TIMESTAMP, valid_to TIMESTAMP")
+
+
+def merge_history(existing: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """Merge new log lines into the table of all versions of each user's rating of a film.
+
+    A version is valid from its ``rated_at`` (NULL: before any time) to that of the next
+    one; of lines with the same time the one with the greatest ``seq`` counts.  Late lines
+    split the period they fall into, and lines that are already in the table change nothing.
+    """
+    cols = ["user_id", "item_id", "rating", "seq", F.col("rated_at").alias("valid_from")]
+    versions = valid_lines(lines).select(*cols)
+    if existing is not None:
+        versions = versions.unionByName(existing.drop("valid_to"))
+    newest = (versions.groupBy("user_id", "item_id", "valid_from")
+              .agg(F.max(F.struct("seq", "rating")).alias("v")))
+    in_time = Window.partitionBy("user_id", "item_id").orderBy(F.col("valid_from").asc_nulls_first())
+    return newest.select("user_id", "item_id", "v.rating", "v.seq", "valid_from",
+                         F.lead("valid_from").over(in_time).alias("valid_to"))
+
+
+def rating_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Merge the log into the table of rating versions with their periods of validity at ``location``.
+
+    Without a location the table is a new one in the shared folder.
+    """
+    location = location or output_path(spark, "rating_history")
+    existing = read_version(spark, location, HISTORY_SCHEMA)
+    write_version(merge_history(existing, _ratings(spark, data_dir)), location)
+    return read_version(spark, location, HISTORY_SCHEMA)
+
+
 def latest_ratings_per_user(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each user's k most recent valid lines (NULL times last, then greater seq first)."""
     w = Window.partitionBy("user_id").orderBy(F.col("rated_at").desc_nulls_last(),

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
+from modelyard.operators.joins import broadcast_if_small
 from modelyard.operators.ranking import dedup_lists, per_user_ranking, ranking_summary
 from modelyard.operators.ratings import current_ratings
 from modelyard.sources.tables import read_table
@@ -42,6 +44,29 @@ def map_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking_summary(per_user_scores(spark, data_dir)).select("model", "n_users", "map_at_k")
 
 
+def activity_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user_id, decile) of every user with a rating line or a list; 1 is the least active.
+
+    Equally active users share a decile.  The running count is over distinct activity
+    levels, which are at most about the square root of twice the number of lines.
+    """
+    lines = read_table(spark, data_dir, "ratings").select("user_id", F.lit(1).alias("line"))
+    listed = read_table(spark, data_dir, "recommendations").select("user_id", F.lit(0).alias("line"))
+    activity = lines.unionByName(listed).groupBy("user_id").agg(F.sum("line").alias("n_lines"))
+    levels = activity.groupBy("n_lines").agg(F.count("*").alias("users"))
+    upto = F.sum("users").over(Window.orderBy("n_lines"))
+    everyone = F.sum("users").over(Window.partitionBy())
+    deciles = levels.select("n_lines", F.floor(10 * (upto - F.col("users")) / everyone + 1).cast("int").alias("decile"))
+    return activity.join(broadcast_if_small(deciles), "n_lines").select("user_id", "decile")
+
+
+def user_segment_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAP@10, precision@10 and recall@10 per model and decile of user activity."""
+    scored = per_user_scores(spark, data_dir).join(activity_deciles(spark, data_dir), "user_id")
+    return ranking_summary(scored, by=("model", "decile")).select(
+        "model", "decile", "n_users", "map_at_k", "precision_at_k", "recall_at_k")
+
+
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAP, MAP@10, precision@10, recall@10 and NDCG@10 per model."""
     return ranking_summary(per_user_scores(spark, data_dir))
