@@ -15,9 +15,19 @@ from modelyard.llm import language, line_dedup, packing, simhash, toxicity
 from modelyard.session import output_path
 from modelyard.sources.tables import table_path
 
+# Rows handed to Python at once.  Spark's default of 10,000 takes up much memory when rows are
+# whole texts, in the executor and again in each Python worker.
+BATCH_ROWS = 1000
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """From now on the session hands over ``BATCH_ROWS`` rows at a time; results do not change."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without text in any language."""
+    _use_small_batches(spark)
     model = language.fit_languages(docs)
     found = language.identify_languages(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
@@ -25,6 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents with a toxic passage."""
+    _use_small_batches(spark)
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     model = toxicity.fit_toxicity(docs, labels)
     return toxicity.score_toxicity(docs, model).where(F.col("predicted") == 0).select(*docs.columns)
@@ -39,11 +50,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
+    _use_small_batches(spark)
     return simhash.keep_first_copies(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of all documents, packed into sequences of 4096."""
+    _use_small_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
