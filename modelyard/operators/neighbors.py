@@ -10,8 +10,8 @@ shuffles about ``2 * n * blocks`` vector rows and keeps at most ``k * blocks``
 candidates per query before the final per-query ``row_number() <= k``.
 
 Dense vectors (embeddings) and sparse ones (ratings over users, term weights)
-share the machinery; a sparse block is expanded to a dense matrix over only the
-dimensions that occur in the candidate block.  The same co-grouping serves two
+share the machinery; sparse blocks are expanded to dense matrices over a fixed number
+of dimensions at a time, whose products add up to the scores.  The same co-grouping serves two
 recommendation tasks: unseen top-k by factor dot products (seen items masked in
 the block) and item k-NN neighbours (each target's best rated neighbours picked
 inside the block).
@@ -33,6 +33,8 @@ DENSE_BLOCK_SIZE = 2048
 SPARSE_BLOCK_SIZE = 1024
 # Rows per dense slab inside a block.
 SPARSE_CHUNK = 256
+# Dimensions per dense slab; with the rows it fixes a slab's size, however wide the vectors are.
+WINDOW_DIMENSIONS = 8192
 SCORE_DECIMALS = 9
 
 
@@ -71,17 +73,40 @@ def _dense_block(k: int, id_type: str):
     return run
 
 
-def _dense_rows(idx_arrays, val_arrays, vocab):
-    """Rows of a dense matrix over ``vocab`` (sorted ids); ids outside it are dropped."""
-    m = np.zeros((len(idx_arrays), len(vocab)))
+def _windows(idx_arrays) -> list[np.ndarray]:
+    """The sorted dimensions that occur in the vectors, ``WINDOW_DIMENSIONS`` at a time."""
+    used = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in idx_arrays]))
+    return [used[i:i + WINDOW_DIMENSIONS] for i in range(0, len(used), WINDOW_DIMENSIONS)]
+
+
+def _dense_rows(idx_arrays, val_arrays, window):
+    """Rows of a dense matrix over the sorted dimensions of ``window``; ``idx`` arrays are sorted."""
+    m = np.zeros((len(idx_arrays), len(window)))
     for r, (ix, vals) in enumerate(zip(idx_arrays, val_arrays)):
         ix = np.asarray(ix, dtype=np.int64)
-        pos = np.searchsorted(vocab, ix)
-        hit = (pos < len(vocab)) & (vocab[np.minimum(pos, len(vocab) - 1)] == ix)
-        m[r, pos[hit]] = np.asarray(vals, dtype=np.float64)[hit]
+        inside = slice(np.searchsorted(ix, window[0]), np.searchsorted(ix, window[-1], side="right"))
+        ix, vals = ix[inside], np.asarray(vals, dtype=np.float64)[inside]
+        pos = np.searchsorted(window, ix)
+        hit = window[pos] == ix
+        m[r, pos[hit]] = vals[hit]
     return m
 
 
+def _products(q_idx, q_val, c_idx, c_val, windows, chunk: int):
+    """Dot products of all queries with the candidates, and the number of dimensions they share."""
+    dots = np.zeros((len(q_idx), len(c_idx)))
+    common = np.zeros(dots.shape)
+    for window in windows:
+        c = _dense_rows(c_idx, c_val, window)
+        c_nz = (c != 0).astype(np.float64)
+        for q0 in range(0, len(q_idx), chunk):
+            qs = slice(q0, q0 + chunk)
+            q = _dense_rows(q_idx[qs], q_val[qs], window)
+            dots[qs] += q @ c.T
+            common[qs] += (q != 0).astype(np.float64) @ c_nz.T
+    return dots, common.astype(np.int64)
+
+
 def _sparse_block(k: int, id_type: str, chunk: int = SPARSE_CHUNK):
     def run(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or cands.empty:
@@ -91,20 +116,12 @@ def _sparse_block(k: int, id_type: str, chunk: int = SPARSE_CHUNK):
         qid_all, cid_all = queries["id"].to_numpy(), cands["cid"].to_numpy()
         qn_all, cn_all = queries["norm"].to_numpy(), cands["cnorm"].to_numpy()
         parts = []
-        # Chunks keep every dense slab at chunk x (dimensions used by chunk) cells.
         for c0 in range(0, len(cands), chunk):
             cs = slice(c0, c0 + chunk)
-            vocab = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in c_idx[cs]]))
-            c = _dense_rows(c_idx[cs], c_val[cs], vocab)
-            c_nz = (c != 0).astype(np.float64)
-            for q0 in range(0, len(queries), chunk):
-                qs = slice(q0, q0 + chunk)
-                q = _dense_rows(q_idx[qs], q_val[qs], vocab)
-                scores = (q @ c.T) / np.outer(qn_all[qs], cn_all[cs])
-                common = ((q != 0).astype(np.float64) @ c_nz.T).astype(np.int64)
-                qid, cid = qid_all[qs], cid_all[cs]
-                scores[(qid[:, None] == cid[None, :]) | (common == 0)] = -np.inf
-                parts.append(_select_top(qid, cid, scores, common, k))
+            scores, common = _products(q_idx, q_val, c_idx[cs], c_val[cs], _windows(c_idx[cs]), chunk)
+            scores /= np.outer(qn_all, cn_all[cs])
+            scores[(qid_all[:, None] == cid_all[cs][None, :]) | (common == 0)] = -np.inf
+            parts.append(_select_top(qid_all, cid_all[cs], scores, common, k))
         return pd.concat(parts, ignore_index=True)
     return run
 
@@ -227,16 +244,16 @@ def _knn_block(n_neighbors: int, chunk: int = SPARSE_CHUNK):
         t_users = targets["tusers"].to_numpy()
         for c0 in range(0, len(cands), chunk):
             cs = slice(c0, c0 + chunk)
-            vocab = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in c_idx[cs]]))
-            c = _dense_rows(c_idx[cs], c_val[cs], vocab)
-            cid = c_items[cs]
-            for q0 in range(0, len(targets), chunk):
-                qs = slice(q0, q0 + chunk)
-                sims = (_dense_rows(t_idx[qs], t_val[qs], vocab) @ c.T) / np.outer(t_norm[qs], c_norm[cs])
-                for row, item in enumerate(t_items[qs]):
-                    users = np.asarray(t_users[qs][row], dtype=np.int64)
-                    pos = np.searchsorted(vocab, users)
-                    known = (pos < len(vocab)) & (vocab[np.minimum(pos, len(vocab) - 1)] == users)
+            windows, cid = _windows(c_idx[cs]), c_items[cs]
+            sims = _products(t_idx, t_val, c_idx[cs], c_val[cs], windows, chunk)[0] / np.outer(t_norm, c_norm[cs])
+            # Each target user is one dimension, so its neighbours are picked within one window.
+            for window in windows:
+                c = _dense_rows(c_idx[cs], c_val[cs], window)
+                for row, item in enumerate(t_items):
+                    users = np.asarray(t_users[row], dtype=np.int64)
+                    users = users[(users >= window[0]) & (users <= window[-1])]
+                    pos = np.searchsorted(window, users)
+                    known = window[pos] == users
                     if not known.any():
                         continue
                     users, pos = users[known], pos[known]
