@@ -10,6 +10,7 @@ import numpy as np
 
 BALL_ANGLE = 0.2  # radians; copies of one item lie closer, other items farther
 _BATCH = 256
+_COMPARED = 1 << 22  # cosines held at once when queries are compared with every vector
 
 
 class SmallWorld:
@@ -139,6 +140,8 @@ class SmallWorld:
         """The first beam, doubling from ``start``, that finds enough of links that just qualify.
 
         The audit plants queries at exactly ``cosine`` from known nodes, the hardest links there are.
+        A beam that would look at as many neighbours as there are vectors is no gain over comparing
+        them all, which the number of vectors as beam stands for.
         """
         random = np.random.default_rng(seed)
         nodes = np.unique(self.ball)
@@ -148,21 +151,30 @@ class SmallWorld:
         side -= np.einsum("ij,ij->i", side, own)[:, None] * own
         side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-12)
         queries, beam = cosine * own + np.sqrt(1 - cosine ** 2) * side, start
-        while beam < len(self.vectors):
+        while beam * self.neighbours[0].shape[1] < len(self.vectors):
             if (self.nodes_near(queries, beam)[0] == nodes[:, None]).any(axis=1).mean() >= recall:
-                break
+                return beam
             beam *= 2
-        return beam
+        return len(self.vectors)
 
-    def links(self, queries: np.ndarray, cosine: float, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each ball with vectors within ``cosine`` of a query: query, one such vector, how many.
+    def links(self, queries: np.ndarray, cosine: float, beam: int,
+              joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Vectors within ``cosine`` of each query: query, one such vector, how many it stands for.
 
-        The query itself counts if it is in the graph.  Every vector of a ball is within
-        ``cosine`` of its node, so one link per ball keeps all of them connected.
+        The query itself counts if it is in the graph.  There is one row per ball: every vector of
+        a ball is within ``cosine`` of its node, so one link keeps all of them connected.  Where the
+        beam may be too short for all balls, the query is compared with every vector and has one row;
+        ``joined``, which holds a vector of the same component for each vector, then connects the rest.
         """
         limit = np.arccos(cosine)
+        reach = np.cos(min(limit + BALL_ANGLE + 0.01, np.pi))
+        if beam >= len(self.vectors):
+            return self._compare_all(queries, np.arange(len(queries)), cosine, joined)
         ids, closeness = self.nodes_near(queries, beam)
-        row, place = np.nonzero(closeness > np.cos(min(limit + BALL_ANGLE + 0.01, np.pi)))
+        full = closeness[:, -1] > reach
+        closeness[full] = -2
+        compared = self._compare_all(queries, np.flatnonzero(full), cosine, joined)
+        row, place = np.nonzero(closeness > reach)
         node = ids[row, place]
         exact = np.einsum("ij,ij->i", queries[row], self.vectors[node])
         sizes = self.first[node + 1] - self.first[node]
@@ -176,4 +188,22 @@ class SmallWorld:
             count[i] = len(near)
             linked[i] = near[0] if len(near) else -1
         hit = count > 0
-        return row[hit], linked[hit], count[hit]
+        return tuple(np.concatenate(both) for both in zip((row[hit], linked[hit], count[hit]), compared))
+
+    def _compare_all(self, queries: np.ndarray, rows: np.ndarray, cosine: float,
+                     joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The links of the queries ``rows`` by their cosine with every vector, one row each."""
+        count, linked = np.zeros(len(rows), dtype=int), np.full(len(rows), -1)
+        step = max(1, _COMPARED // len(self.vectors))
+        for at in range(0, len(rows), step):
+            for i, near in enumerate(queries[rows[at:at + step]] @ self.vectors.T >= cosine, at):
+                own = np.flatnonzero(near)
+                if not len(own):
+                    continue
+                count[i], linked[i] = len(own), own[0]
+                root = joined[own]
+                while (joined[root] != root).any():
+                    root = joined[root]
+                joined[root] = joined[own] = root.min()
+        hit = count > 0
+        return rows[hit], linked[hit], count[hit]

@@ -50,10 +50,12 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
         out = [pd.DataFrame({"a": [], "b": [], "n": []})]
         for content in graphs["graph"] if len(queries) else ():
             ids, graph, beam = pickle.loads(content)
+            joined = np.arange(len(ids))
             for at in range(0, len(queries), QUERY_BLOCK):
                 part = queries.iloc[at:at + QUERY_BLOCK]
-                row, linked, count = graph.links(_unit(part["vector"]), cosine, beam)
+                row, linked, count = graph.links(_unit(part["vector"]), cosine, beam, joined)
                 out.append(pd.DataFrame({"a": part["id"].to_numpy()[row], "b": ids[linked], "n": count}))
+            out.append(pd.DataFrame({"a": ids, "b": ids[joined], "n": 0})[joined != np.arange(len(ids))])
         return pd.concat(out)
 
     sharded = usable.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))

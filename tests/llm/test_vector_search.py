@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from modelyard.llm import nearest, vector_dedup
+from modelyard.llm.small_world import SmallWorld
 
 SCHEMA = "vec_id bigint, embedding array<float>, id string, vector string, shard int, part int"
 ODD = [(9001, None), (9002, [0.0] * 16), (9003, [None] + [1.0] * 15), (9004, [float("nan")] * 16), (9000, [float("inf")] * 16),
@@ -77,6 +78,24 @@ def test_links_and_groups_of_near_duplicates(spark):
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in rows)
 
 
+def test_thousands_of_vectors_that_link_without_being_copies(spark):
+    source = np.random.default_rng(6)
+    side = source.normal(size=(2100, 32))
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    cosine = np.repeat([0.92, 0.945, 0.97], 700)[:, None]  # about that of any two in the group
+    points = np.concatenate([np.sqrt(cosine) * np.eye(32)[0] + np.sqrt(1 - cosine) * side, source.normal(size=(3000, 32))])
+    points = points.astype(np.float32)
+    links, roots = _groups(points.astype(np.float64))
+    found = vector_dedup.near_duplicate_vectors(_frame(spark, points), shards=1).orderBy("vec_id").collect()
+    assert [r["n_links"] for r in found] == links.tolist()
+    assert [r["component_id"] for r in found] == roots.tolist()
+
+    unit = points[:2100] / np.linalg.norm(points[:2100].astype(np.float64), axis=1, keepdims=True)
+    joined = np.arange(len(unit))
+    row, _, count = SmallWorld(unit).links(unit[::10], 0.9, 32, joined)  # a beam far shorter than the group
+    assert np.bincount(row, count).tolist() == (links[:2100:10] + 1).tolist()
+
+
 def test_no_vectors(spark):
     assert vector_dedup.near_duplicate_vectors(_frame(spark, [])).collect() == []
     found = vector_dedup.near_duplicate_vectors(_frame(spark, [], ODD[:2])).collect()
