@@ -36,5 +36,12 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert tokens[301] == 1 and tokens[303] == 41 and tokens[302] == 97
 
 
+def test_texts_stay_when_no_language_is_given(spark):
+    texts = ["the report", "123 456", None, "", "7 \u0436", "\U00020000"]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 4, 5]
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, _tables(spark, tmp_path, [], [])).collect() == []
