@@ -9,6 +9,7 @@ their exact distance.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -105,7 +106,8 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, key: str = "vec_id", v
     ``score`` is the Euclidean distance; ties go to the smaller id and a query never finds
     itself.  Null, zero and non-finite vectors take no part, and of rows with the same id one
     counts.  ``searched_leaves`` out of ``trees * 2 ** depth`` trades time for recall.  Leaves
-    with more than ``group_rows`` rows are ranked in several parts.
+    with more than ``group_rows`` rows are ranked in several parts, and queries in blocks of
+    about that size.
     """
     spark = rows.sparkSession
     usable = vectors(rows.withColumn("_query", F.coalesce(is_query, F.lit(False))), key, vector)
@@ -140,10 +142,15 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, key: str = "vec_id", v
     def with_parts(at_leaf: DataFrame) -> DataFrame:
         return at_leaf.join(F.broadcast(spark.createDataFrame(parts, "tree bigint, leaf bigint, parts bigint")), ["tree", "leaf"])
 
-    queries = vectors(rows.where(is_query), key, vector).mapInArrow(visit, schema)
+    queries = vectors(rows.where(is_query), key, vector)
+    # Queries that visit a leaf on average; no leaf has more than all of them.
+    visitors = queries.count() * searched_leaves / (trees * 2 ** depth)
+    blocks = max(1, math.ceil(visitors / group_rows))
     placed = with_parts(placed).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    queries = with_parts(queries).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    group = ["tree", "leaf", "part"]
+    placed = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    queries = with_parts(queries.mapInArrow(visit, schema)).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int"))
+    group = ["tree", "leaf", "part", "block"]
     found = queries.groupBy(*group).cogroup(placed.groupBy(*group)).applyInPandas(
         lambda q, r: _closest(q, r, k) if len(q) and len(r) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}),
         "query_id bigint, vec_id bigint, score double")

@@ -2,6 +2,7 @@
 
 import numpy as np
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from modelyard.llm import nearest, vector_dedup
 from modelyard.llm.small_world import SmallWorld
@@ -45,6 +46,24 @@ def test_recall_and_exact_distances(spark):
     assert hits >= 0.9 * 10 * len(points) / 100
 
 
+def test_groups_of_queries_and_rows_stay_small(spark, monkeypatch):
+    frame = _frame(spark, _clusters(1, 300, 10, 0.5))
+    options = {"sample_rows": 1000, "k": 3}
+    whole = nearest.nearest_neighbours(frame, F.col("vec_id") % 5 == 0, **options).collect()
+    apply = PandasCogroupedOps.applyInPandas
+
+    def apply_to_small(self, compare, schema):
+        def checked(queries, rows):
+            if max(len(queries), len(rows)) > 150:
+                raise ValueError(f"{len(queries)} queries and {len(rows)} rows in one group")
+            return compare(queries, rows)
+        return apply(self, checked, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", apply_to_small)
+    split = nearest.nearest_neighbours(frame, F.col("vec_id") % 5 == 0, group_rows=40, **options).collect()
+    assert len(whole) == 1800 and sorted(split) == sorted(whole)
+
+
 def test_ties_copies_and_few_rows(spark):
     found = _search(_frame(spark, np.ones((5, 16)), [(0, [1.0] * 16), (200, [2.0] * 16)]))
     assert [(r["query_id"], r["vec_id"]) for r in found] == [(0, 1), (0, 2), (0, 3), (0, 4), (0, 200)] + [(200, i) for i in range(5)]
