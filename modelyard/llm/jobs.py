@@ -40,7 +40,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages of 50 words or more that an earlier one has."""
+    """Every document without the runs of whole lines, of 50 words or more, that an earlier one has."""
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs)
 
