@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm import language, line_dedup, markov, nearest, packing, pieces, simhash, toxicity, vector_dedup
+from modelyard.llm import (
+    language, line_dedup, markov, nearest, packing, pieces, simhash, toxicity, vector_dedup, whitening)
 from modelyard.llm.sampling import fold_of
+from modelyard.llm.vectors import finite, of_one_length
 from modelyard.sources.tables import table_path
 
 
@@ -82,3 +84,28 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str |
 def vector_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links of every vector at cosine 0.9 or more, and the smallest vector they reach."""
     return vector_dedup.near_duplicate_vectors(_read(spark, tables_dir, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str, components: int = 8) -> DataFrame:
+    """The first whitened coordinates of every vector, one per row, with each vector's distance from the mean.
+
+    Components are scaled to whole numbers first, so ``deviation``, the sum of the squares of
+    ``n`` times the difference from the mean, is exact; null if it exceeds 64 bits.  Vectors
+    with null or non-finite entries, or of another length than most, are left out.
+    """
+    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda c: F.floor(1024 * c).cast("bigint") + 100_000)
+    rows = of_one_length(_read(spark, tables_dir, "embeddings").where(finite("embedding")), "embedding")
+    rows = rows.select("vec_id", scaled.alias("vector"))
+    model = whitening.fit_whitening(rows, "vector", components)
+    if model is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, "
+                                         "explained double, identity_error double")
+    n, sums = F.lit(model.n).cast("bigint"), F.array(*(F.lit(int(s)).cast("bigint") for s in model.sums))
+    apart = F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, a: F.try_add(total, F.try_multiply(a, a)))
+    share = model.variances / (model.variances.sum() or 1)
+    white = whitening.whiten(rows.withColumn("deviation", deviation), model, "vector", components)
+    return (white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).cast("int").alias("component"), n.alias("n"), "deviation", "whitened",
+                    F.get(F.array(*map(F.lit, share[:components].tolist())), F.col("at")).alias("explained"),
+                    F.lit(model.error).alias("identity_error")))

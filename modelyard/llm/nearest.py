@@ -110,7 +110,7 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, key: str = "vec_id", v
     about that size.
     """
     spark = rows.sparkSession
-    usable = vectors(rows.withColumn("_query", F.coalesce(is_query, F.lit(False))), key, vector)
+    usable = vectors(rows, key, vector, F.coalesce(is_query, F.lit(False)).alias("is_query"))
     sample = about(usable, "id", sample_rows).select("vector").toArrow()["vector"]
     if not len(sample):
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
@@ -135,14 +135,14 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, key: str = "vec_id", v
                 names=["id", "vector", "tree", "leaf"])
 
     schema = "id bigint, vector array<double>, tree bigint, leaf bigint"
-    placed = usable.mapInArrow(place, schema)
+    placed = usable.drop("is_query").mapInArrow(place, schema)
     sizes = placed.groupBy("tree", "leaf").count().collect()  # at most trees * 2 ** depth rows
     parts = [(r["tree"], r["leaf"], -(-r["count"] // group_rows)) for r in sizes]
 
     def with_parts(at_leaf: DataFrame) -> DataFrame:
         return at_leaf.join(F.broadcast(spark.createDataFrame(parts, "tree bigint, leaf bigint, parts bigint")), ["tree", "leaf"])
 
-    queries = vectors(rows.where(is_query), key, vector)
+    queries = usable.where("is_query").drop("is_query")
     # Queries that visit a leaf on average; no leaf has more than all of them.
     visitors = queries.count() * searched_leaves / (trees * 2 ** depth)
     blocks = max(1, math.ceil(visitors / group_rows))
