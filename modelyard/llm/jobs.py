@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm import (
-    language, line_dedup, markov, nearest, packing, pieces, simhash, toxicity, vector_dedup, whitening)
+    language, line_dedup, markov, nearest, packing, pieces, quality, simhash, toxicity, vector_dedup, whitening)
 from modelyard.llm.sampling import fold_of
 from modelyard.llm.vectors import finite, of_one_length
+from modelyard.session import cut_lineage
 from modelyard.sources.tables import table_path
 
 
@@ -109,3 +110,11 @@ def whitened_vectors(spark: SparkSession, tables_dir: str, components: int = 8)
             .select("vec_id", (F.col("at") + 1).cast("int").alias("component"), n.alias("n"), "deviation", "whitened",
                     F.get(F.array(*map(F.lit, share[:components].tolist())), F.col("at")).alias("explained"),
                     F.lit(model.error).alias("identity_error")))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts behind the quality rules for every document, and whether it stays."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    # The counts are written without the texts, so these are read once.
+    measured = cut_lineage(quality.measure_quality(docs).drop("text"))
+    return quality.judge_quality(measured, quality.fit_thresholds(measured)).drop("lang", "source")
