@@ -155,6 +155,26 @@ def running_totals_desc(df: DataFrame, group_cols, order_col: str, value_cols,
     return out.drop("_b", *[f"_o_{v}" for v in value_cols])
 
 
+def totals_before(df: DataFrame, key: str, pos_col: str, value_col: str, sum_col: str, count_col: str,
+                  rows_per_piece: int = 1_000_000) -> DataFrame:
+    """Add the sum and number of ``value_col`` over rows with the same ``key`` and a smaller position.
+
+    Positions (see :func:`with_global_position`) are cut into pieces of ``rows_per_piece``
+    rows.  Sums per key and piece, a small table, give each piece its start, and a window
+    inside (key, piece) does the rest, so a key that owns most rows is spread over as many
+    tasks as it has pieces.
+    """
+    pieces = df.withColumn("_piece", F.floor((F.col(pos_col) - 1) / rows_per_piece))
+    earlier = Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    totals = pieces.groupBy(key, "_piece").agg(F.sum(value_col).alias("_sum"), F.count(value_col).alias("_count"))
+    starts = totals.select(key, "_piece", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("_sum", "_count")))
+    inside = Window.partitionBy(key, "_piece").orderBy(pos_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (pieces.join(starts, [key, "_piece"])
+            .withColumn(sum_col, F.col("_sum") + F.coalesce(F.sum(value_col).over(inside), F.lit(0)))
+            .withColumn(count_col, F.col("_count") + F.count(value_col).over(inside))
+            .drop("_piece", "_sum", "_count"))
+
+
 def with_global_position(df: DataFrame, order_cols, name: str = "pos") -> DataFrame:
     """Add the exact 1-based position of every row in a total order (a distributed zip-with-index).
 

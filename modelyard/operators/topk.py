@@ -41,7 +41,7 @@ def top_unseen(users: DataFrame, ranked: DataFrame, seen: DataFrame, k: int,
     """
     n = ranked.agg(F.max("pos")).first()[0] or 0
     if n == 0:
-        return ranked.limit(0).select(F.lit(None).cast("bigint").alias(user),
+        return ranked.limit(0).select(F.lit(None).cast(users.schema[user].dataType).alias(user),
                                       F.lit(None).cast("int").alias("rank"), "*").drop("pos")
     wanted = users.select(user, F.explode(F.sequence(
         F.lit(1).cast("bigint"), F.least(F.col("n_seen").cast("bigint") + k, F.lit(n).cast("bigint"))))

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.session import output_path
-from modelyard.sources.tables import RATINGS, table_path
+from modelyard.sources.tables import RATINGS, read_table, table_path
 from modelyard.streaming.ratings import (
-    ingest_ratings_stream, item_stats_stream, read_ingested, read_item_stats, read_ratings_stream)
+    ingest_ratings_stream, item_stats_stream, prediction_errors_stream, read_ingested, read_item_stats,
+    read_prediction_errors, read_ratings_stream)
 
 RATINGS_FILE = "ratings.parquet"
 
@@ -39,3 +40,11 @@ def streaming_item_stats(spark: SparkSession, data_dir: str, location: str | Non
     base = location or output_path(spark, "item_stats_stream")
     item_stats_stream(_log_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return read_item_stats(spark, f"{base}/table")
+
+
+def stream_prediction_monitor(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Each rating model's error and bias by month, kept up to date as true ratings arrive."""
+    base = location or output_path(spark, "prediction_monitor")
+    predictions = read_table(spark, data_dir, "rating_predictions")
+    prediction_errors_stream(_log_stream(spark, data_dir), predictions, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return read_prediction_errors(spark, f"{base}/table")

@@ -7,6 +7,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMITS = "number BIGINT, folder STRING"
 
@@ -36,9 +37,20 @@ def write_version(table: DataFrame, location: str, number: int | None = None) ->
     spark.createDataFrame([(number, folder)], COMMITS).coalesce(1).write.mode("append").parquet(f"{location}/commits")
 
 
-def read_version(spark: SparkSession, location: str, schema: str) -> DataFrame:
+def read_version(spark: SparkSession, location: str, schema: str | StructType) -> DataFrame:
     """The newest committed version, or no rows before the first one."""
     last = _newest(spark, location)
     if last is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{location}/{last['folder']}")
+
+
+def replace_groups(table: DataFrame, location: str, groups: DataFrame) -> None:
+    """Write a version in which ``table`` takes the place of all earlier rows of ``groups``.
+
+    ``groups`` holds the key columns of the groups to replace, also of those that have no rows
+    any more.  Others stay as they are, so writing the same rows again changes nothing.
+    """
+    earlier = read_version(table.sparkSession, location, table.schema)
+    kept = earlier.join(groups.distinct(), groups.columns, "left_anti").select(*table.columns)
+    write_version(table.unionByName(kept), location)

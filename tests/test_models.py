@@ -152,3 +152,23 @@ def test_message_clusters_laws(spark):
     for c in copies:
         clusters = {by_path.get(f"{c['split']}/{g}/{c['message_id']}") for g in c["groups"]}
         assert len(clusters) == 1
+
+
+def test_film_clusters_hold_every_film_once(spark, tmp_path):
+    data = sf_dir(SF)
+    location = str(tmp_path / "clusters")
+    cells = recommenders.film_cluster_profiles(spark, data, location=location).collect()
+    films = {r["item_id"] for r in current_ratings(read_table(spark, data, "ratings")).select("item_id").distinct().collect()}
+    clusters = {r["item_id"]: r["cluster"] for r in spark.read.parquet(location).collect()}
+    assert clusters.keys() == films
+    sizes = {r["cluster"]: r["cluster_size"] for r in cells}
+    assert sum(sizes.values()) == len(films) and len(cells) == 19 * len(sizes)
+    linked: dict = {}
+    for r in read_table(spark, data, "film_genres").collect():
+        if r["item_id"] in films:
+            linked.setdefault(r["genre_id"], set()).add(r["item_id"])
+    for r in cells:
+        own = linked.get(r["genre_id"], set())
+        n = sum(clusters[f] == r["cluster"] for f in own)
+        assert r["n_films"] == n and np.isclose(r["share"], n / sizes[r["cluster"]])
+        assert r["lift"] is None if not own else np.isclose(r["lift"], r["share"] * len(films) / len(own))

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -9,7 +10,8 @@ from table_folders import sf_dir
 from oracle import compare, spark_rows
 from modelyard.plans import log_reports, streams
 from modelyard.streaming.ratings import (
-    ingest_ratings_stream, item_stats_stream, read_ingested, read_item_stats, read_ratings_stream)
+    error_report, ingest_ratings_stream, item_stats_stream, prediction_errors, prediction_errors_stream, read_ingested,
+    read_item_stats, read_prediction_errors, read_ratings_stream)
 from modelyard.sources.tables import read_table
 from modelyard.operators.ratings import valid_lines
 
@@ -23,15 +25,21 @@ def _split_log(spark, parts: int) -> str:
     return folder
 
 
+def _stop_after_one_batch(query) -> None:
+    deadline = time.monotonic() + 60
+    while not query.lastProgress and time.monotonic() < deadline:
+        time.sleep(0.05)
+    query.stop()
+
+
 def test_ingest_restarts_exactly_once(spark):
     src = _split_log(spark, 4)
     out = tempfile.mkdtemp(prefix="stream-out-")
     table, ck = os.path.join(out, "table"), os.path.join(out, "ck")
-    for _ in range(2):  # two runs that each stop after one micro-batch
+    for _ in range(2):
         q = ingest_ratings_stream(read_ratings_stream(spark, src, "*.parquet", max_files_per_trigger=1),
                                   table, ck, available_now=False)
-        q.awaitTermination(5)
-        q.stop()
+        _stop_after_one_batch(q)
     q = ingest_ratings_stream(read_ratings_stream(spark, src, "*.parquet", max_files_per_trigger=1), table, ck)
     q.awaitTermination()
     got = read_ingested(spark, table)
@@ -48,8 +56,7 @@ def test_item_stats_restarts(spark):
     table, ck = os.path.join(out, "table"), os.path.join(out, "ck")
     q = item_stats_stream(read_ratings_stream(spark, src, "*.parquet", max_files_per_trigger=1),
                           table, ck, available_now=False)
-    q.awaitTermination(5)
-    q.stop()
+    _stop_after_one_batch(q)
     q = item_stats_stream(read_ratings_stream(spark, src, "*.parquet", max_files_per_trigger=1), table, ck)
     q.awaitTermination()
     got = read_item_stats(spark, table)
@@ -80,3 +87,20 @@ def test_jobs_continue_at_their_location(spark):
         expected = job(spark, sf_dir("sf0.001"))
         assert not compare(spark_rows(whole), spark_rows(expected))
         assert halves[name] < whole.count() or name == "stats"
+
+
+def test_prediction_errors_equal_the_batch_result(spark):
+    src = _split_log(spark, 6)
+    out = tempfile.mkdtemp(prefix="errors-out-")
+    table, ck = os.path.join(out, "table"), os.path.join(out, "ck")
+    predictions = read_table(spark, sf_dir("sf0.001"), "rating_predictions")
+    expected = error_report(prediction_errors(read_table(spark, sf_dir("sf0.001"), "ratings"), predictions))
+
+    def lines():
+        return read_ratings_stream(spark, src, "*.parquet", max_files_per_trigger=1)
+
+    _stop_after_one_batch(prediction_errors_stream(lines(), predictions, table, ck, available_now=False))
+    partial = read_prediction_errors(spark, table).agg(F.sum("n")).first()[0]
+    prediction_errors_stream(lines(), predictions, table, ck).awaitTermination()
+    assert not compare(spark_rows(read_prediction_errors(spark, table)), spark_rows(expected))
+    assert partial < expected.agg(F.sum("n")).first()[0]
