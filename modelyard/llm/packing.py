@@ -47,7 +47,10 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        if word[-1] in b".," and word[:-1].decode()[-1:].isalnum():
+        before = word[:-1].decode().lower()[-1:] if word[-1] in b".," else ""
+        # A final comma or full stop is a unit of its own after a Latin letter or a digit.  Other
+        # letters may be taken apart by the tokenizer, and a mark then joins what follows.
+        if before.isalnum() and before < "\u0250":
             ids = self[word[:-1]] + self[word[-1:]]
         else:
             text = word.decode()

@@ -11,13 +11,18 @@ def fold_of(key: str, folds: int):
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds, F.lit(0)).cast("int")
 
 
-def rows_per_label(rows: DataFrame, key: str, label: str, limit: int) -> DataFrame:
+def rows_per_label(rows: DataFrame, key: str, label: str, limit: int, size: str | None = None,
+                   size_limit: int = 0) -> DataFrame:
     """All (key, label) rows of a label, or about ``limit`` chosen by a hash of the key when there are more.
 
-    Only the labels' counts are gathered; each task decides on its own rows.
+    With a ``size`` column, rows are also left out until a label's sizes add up to about
+    ``size_limit`` at most.  Only sums per label are gathered; each task decides on its own rows.
     """
-    rows = rows.select(key, label).where(F.col(key).isNotNull() & F.col(label).isNotNull())
-    steps = rows.groupBy(label).agg(F.ceil(F.count("*") / limit).alias("_step"))
+    rows = rows.where(F.col(key).isNotNull() & F.col(label).isNotNull())
+    step = F.ceil(F.count("*") / limit)
+    if size:
+        step = F.greatest(step, F.ceil(F.sum(size) / size_limit))
+    steps = rows.groupBy(label).agg(step.alias("_step"))
     return rows.join(steps, label).where(F.pmod(F.xxhash64(key), "_step") == 0).select(key, label)
 
 

@@ -157,23 +157,24 @@ class SmallWorld:
             beam *= 2
         return len(self.vectors)
 
-    def links(self, queries: np.ndarray, cosine: float, beam: int,
-              joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def links(self, queries: np.ndarray, cosine: float, beam: int, joined: np.ndarray,
+              own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Vectors within ``cosine`` of each query: query, one such vector, how many it stands for.
 
-        The query itself counts if it is in the graph.  There is one row per ball: every vector of
-        a ball is within ``cosine`` of its node, so one link keeps all of them connected.  Where the
+        ``own`` is each query's number in the graph, which doesn't count, or -1.  There is one row per
+        ball: every vector of a ball is within ``cosine`` of its node, so one link keeps all of them
+        connected.  Where the
         beam may be too short for all balls, the query is compared with every vector and has one row;
         ``joined``, which holds a vector of the same component for each vector, then connects the rest.
         """
         limit = np.arccos(cosine)
         reach = np.cos(min(limit + BALL_ANGLE + 0.01, np.pi))
         if beam >= len(self.vectors):
-            return self._compare_all(queries, np.arange(len(queries)), cosine, joined)
+            return self._compare_all(queries, np.arange(len(queries)), cosine, joined, own)
         ids, closeness = self.nodes_near(queries, beam)
         full = closeness[:, -1] > reach
         closeness[full] = -2
-        compared = self._compare_all(queries, np.flatnonzero(full), cosine, joined)
+        compared = self._compare_all(queries, np.flatnonzero(full), cosine, joined, own)
         row, place = np.nonzero(closeness > reach)
         node = ids[row, place]
         exact = np.einsum("ij,ij->i", queries[row], self.vectors[node])
@@ -183,27 +184,28 @@ class SmallWorld:
         alone = ~inside & (sizes == 1)
         count[alone] = exact[alone] >= cosine
         for i in np.flatnonzero(~inside & (sizes > 1)):
-            own = self.members[self.first[node[i]]:self.first[node[i] + 1]]
-            near = own[self.vectors[own] @ queries[row[i]] >= cosine]
+            members = self.members[self.first[node[i]]:self.first[node[i] + 1]]
+            near = members[self.vectors[members] @ queries[row[i]] >= cosine]
             count[i] = len(near)
             linked[i] = near[0] if len(near) else -1
+        count -= (count > 0) & (own[row] >= 0) & (self.ball[own[row]] == node)
         hit = count > 0
         return tuple(np.concatenate(both) for both in zip((row[hit], linked[hit], count[hit]), compared))
 
-    def _compare_all(self, queries: np.ndarray, rows: np.ndarray, cosine: float,
-                     joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _compare_all(self, queries: np.ndarray, rows: np.ndarray, cosine: float, joined: np.ndarray,
+                     own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The links of the queries ``rows`` by their cosine with every vector, one row each."""
         count, linked = np.zeros(len(rows), dtype=int), np.full(len(rows), -1)
         step = max(1, _COMPARED // len(self.vectors))
         for at in range(0, len(rows), step):
             for i, near in enumerate(queries[rows[at:at + step]] @ self.vectors.T >= cosine, at):
-                own = np.flatnonzero(near)
-                if not len(own):
+                found = np.flatnonzero(near)
+                if not len(found):
                     continue
-                count[i], linked[i] = len(own), own[0]
-                root = joined[own]
+                count[i], linked[i] = len(found) - near[own[rows[i]]] * (own[rows[i]] >= 0), found[0]
+                root = joined[found]
                 while (joined[root] != root).any():
                     root = joined[root]
-                joined[root] = joined[own] = root.min()
+                joined[root] = joined[found] = root.min()
         hit = count > 0
         return rows[hit], linked[hit], count[hit]

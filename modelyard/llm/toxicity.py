@@ -1,9 +1,9 @@
 """Toxicity scores from averaged subword embeddings and a linear softmax.
 
-A window of words, by default one word, is a bag of character n-grams.  Their vectors are
-averaged and a linear softmax gives the window's odds of being toxic; a text is as toxic
-as its worst window, so one insult counts in a text of any length.  Vectors and softmax
-are trained together.  A misspelt word shares most n-grams with the word it hides.
+A window of words is a bag of character n-grams.  Their vectors are averaged and a linear
+softmax gives the window's odds of being toxic; a text is as toxic as its worst window, so
+one insult counts in a text of any length.  A window is one word by default; wider ones
+tell threats made of harmless words.  Vectors and softmax are trained together.  A misspelt word shares most n-grams with the word it hides.
 """
 
 from __future__ import annotations
@@ -63,12 +63,18 @@ def _word_grams(block: LetterBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.array(buckets), np.array(valid), first
 
 
-def _window_sums(per_word: np.ndarray, first_word: np.ndarray, window: int) -> np.ndarray:
-    """Sum over each word and up to ``window - 1`` words after it in the same text."""
-    total = np.concatenate([[0], np.cumsum(per_word, dtype=np.float64)])
-    last = np.repeat(first_word[1:], np.diff(first_word))
-    at = np.arange(len(per_word))
-    return total[np.minimum(at + window, last)] - total[at]
+def _window_means(grams_upto: np.ndarray, score_upto: np.ndarray, first_word: np.ndarray, window: int) -> np.ndarray:
+    """Mean score of the n-grams of each word and up to ``window - 1`` words after it in the same text.
+
+    Both arrays are running totals over words, from 0.
+    """
+    begin = np.arange(first_word[-1])
+    end = np.minimum(begin + window, np.repeat(first_word[1:], np.diff(first_word)))
+    return (score_upto[end] - score_upto[begin]) / np.maximum(grams_upto[end] - grams_upto[begin], 1)
+
+
+def _upto(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(values, dtype=np.float64)])
 
 
 def _train(texts: list[str], toxic: np.ndarray, weights: np.ndarray, window: int, size: int,
@@ -97,23 +103,19 @@ def _train(texts: list[str], toxic: np.ndarray, weights: np.ndarray, window: int
     for _ in range(-(-steps // max(1, len(parts)))):
         for p in random.permutation(len(parts)):
             group, grams, word_at, first_word = parts[p]
-            filled = np.flatnonzero(np.diff(first_word))
-            scores = vectors @ softmax
-            sums = np.concatenate([[0], np.cumsum(scores[grams], dtype=np.float64)])
-            begin = np.arange(first_word[-1])
-            stop = np.minimum(begin + window, np.repeat(first_word[1:], np.diff(first_word)))
-            low, high = word_at[begin], word_at[stop]
-            mean = (sums[high] - sums[low]) / np.maximum(high - low, 1)
+            sizes = np.diff(first_word)
+            filled = np.flatnonzero(sizes)
+            rows = group[filled]
+            score_upto = _upto((vectors @ softmax)[grams])[word_at]
+            mean = _window_means(word_at, score_upto, first_word, window)
             top = np.maximum.reduceat(mean, first_word[filled])
             # The first window that reaches the text's maximum takes the gradient.
-            is_top = np.flatnonzero(mean == np.repeat(top, np.diff(first_word)[filled]))
-            owner = np.searchsorted(first_word, is_top, side="right") - 1
-            _, one = np.unique(owner, return_index=True)
-            worst = is_top[one]
-            rows = group[filled]
+            at = np.flatnonzero(mean == np.repeat(top, sizes[filled]))
+            begin = at[np.searchsorted(at, first_word[filled])]
+            low, high = word_at[begin], word_at[np.minimum(begin + window, first_word[filled + 1])]
             error = (1 / (1 + np.exp(-np.clip(top + bias[0], -30, 30))) - toxic[rows]) * weights[rows]
-            n = high[worst] - low[worst]
-            used = np.concatenate([grams[a:b] for a, b in zip(low[worst], high[worst])])
+            n = high - low
+            used = np.concatenate([grams[a:b] for a, b in zip(low, high)])
             slope = np.bincount(used, np.repeat(error / np.maximum(n, 1), n), 1 << BUCKET_BITS).astype(np.float32) / len(rows)
             touched = np.flatnonzero(slope)
             gradients = [slope[touched, None] * softmax, slope[touched] @ vectors[touched], np.array([error.mean()], dtype=np.float32)]
@@ -125,30 +127,50 @@ def _train(texts: list[str], toxic: np.ndarray, weights: np.ndarray, window: int
     return ToxicityModel(vectors, softmax, float(bias[0]), window)
 
 
+def _probabilities(texts: list[str], table: np.ndarray, bias: float, window: int) -> np.ndarray:
+    """Probability of toxic for each text; 0 without a letter."""
+    result = np.zeros(len(texts))
+    for rows in similar_length_blocks([len(t) for t in texts], SCORED_CHARS):
+        block = LetterBlock([texts[i] for i in rows])
+        if not len(block.start):
+            continue
+        grams, valid, first = _word_grams(block)
+        score_upto = _upto(np.add.reduceat((table[grams] * valid).sum(axis=0), first[:-1]))
+        grams_upto = _upto(np.add.reduceat(valid.sum(axis=0), first[:-1]))
+        mean = _window_means(grams_upto, score_upto, block.first_word, window)
+        filled = np.flatnonzero(np.diff(block.first_word))
+        worst = np.maximum.reduceat(mean, block.first_word[filled])
+        result[rows[filled]] = 1 / (1 + np.exp(-np.clip(worst + bias, -30, 30)))
+    return result
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
-                    rows_per_class: int = 2000, max_chars: int = 20_000) -> tuple[pd.DataFrame, dict[int, int]]:
-    """(key, text, label) of about ``rows_per_class`` keys a class at most, and the number of usable keys a class.
+                    rows_per_class: int = 2000, chars_per_class: int = 10_000_000) -> tuple[pd.DataFrame, dict[int, int]]:
+    """(key, text, label) of a sample of the labelled rows, and the number of usable keys a class.
 
-    A key with several labels is toxic if one of them is; of its texts the first in order counts.
+    Where a class has more than ``rows_per_class`` keys or ``chars_per_class`` characters, keys
+    are chosen by their hash, long texts as often as short ones.  A key with several labels is
+    toxic if one of them is; of its texts the first in order counts.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length("text").between(1, max_chars))
-    usable = known.groupBy("key").agg(F.max("label").alias("label")).join(rows.select("key"), "key", "left_semi")
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length("text") > 0)
+    usable = known.groupBy("key").agg(F.max("label").alias("label")).join(
+        rows.groupBy("key").agg(F.max(F.length("text")).alias("chars")), "key")
     sizes = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
-    chosen = rows_per_label(usable, "key", "label", rows_per_class)
+    chosen = rows_per_label(usable, "key", "label", rows_per_class, "chars", chars_per_class)
     sample = rows.join(F.broadcast(chosen), "key").groupBy("key").agg(F.min("text").alias("text"), F.max("label").alias("label"))
     return sample.toPandas().sort_values("key", ignore_index=True), sizes
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic",
-                 key: str = "doc_id", rows_per_class: int = 2000, max_chars: int = 20_000, window: int = 1,
-                 size: int = 8, steps: int = 360, seed: int = 7) -> ToxicityModel:
+                 key: str = "doc_id", rows_per_class: int = 2000, chars_per_class: int = 10_000_000,
+                 window: int = 1, size: int = 8, steps: int = 360, seed: int = 7) -> ToxicityModel:
     """Train on a bounded sample of the labelled rows (see :func:`training_sample`).
 
     Classes are weighted by their share of all labelled rows, so scores keep the real
     odds.  With no labelled row, or rows of one class only, every score is that class's.
     """
-    sample, sizes = training_sample(docs, labels, text, label, key, rows_per_class, max_chars)
+    sample, sizes = training_sample(docs, labels, text, label, key, rows_per_class, chars_per_class)
     if len(sizes) < 2:
         return ToxicityModel(np.zeros((1 << BUCKET_BITS, 1), np.float32), np.zeros(1, np.float32),
                              30.0 if 1 in sizes else -30.0, window)
@@ -169,24 +191,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", th
     kept = docs.columns
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, bias, window = shared.value
         for batch in batches:
-            texts = [t or "" for t in batch[text].to_pylist()]
-            result = np.zeros(len(texts))
-            for rows in similar_length_blocks([len(t) for t in texts], SCORED_CHARS):
-                block = LetterBlock([texts[i] for i in rows])
-                if not len(block.start):
-                    continue
-                grams, valid, first = _word_grams(block)
-                total = np.add.reduceat((table[grams] * valid).sum(axis=0), first[:-1])
-                count = np.add.reduceat(valid.sum(axis=0), first[:-1])
-                mean = (_window_sums(total, block.first_word, window)
-                        / np.maximum(_window_sums(count, block.first_word, window), 1))
-                filled = np.flatnonzero(np.diff(block.first_word))
-                worst = np.maximum.reduceat(mean, block.first_word[filled])
-                result[rows[filled]] = 1 / (1 + np.exp(-np.clip(worst + bias, -30, 30)))
-            columns = [batch[c] for c in kept]
-            columns += [pa.array(result), pa.array((result >= threshold).astype(np.int32))]
+            result = _probabilities([t or "" for t in batch[text].to_pylist()], *shared.value)
+            columns = [*(batch[c] for c in kept), pa.array(result), pa.array((result >= threshold).astype(np.int32))]
             yield pa.RecordBatch.from_arrays(columns, names=[*kept, "score", "predicted"])
 
     return docs.mapInArrow(score, with_fields(docs.schema, "score double, predicted int"))

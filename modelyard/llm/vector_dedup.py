@@ -53,7 +53,9 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
             joined = np.arange(len(ids))
             for at in range(0, len(queries), QUERY_BLOCK):
                 part = queries.iloc[at:at + QUERY_BLOCK]
-                row, linked, count = graph.links(_unit(part["vector"]), cosine, beam, joined)
+                own = np.searchsorted(ids, part["id"].to_numpy())
+                own[ids[np.minimum(own, len(ids) - 1)] != part["id"].to_numpy()] = -1
+                row, linked, count = graph.links(_unit(part["vector"]), cosine, beam, joined, own)
                 out.append(pd.DataFrame({"a": part["id"].to_numpy()[row], "b": ids[linked], "n": count}))
             out.append(pd.DataFrame({"a": ids, "b": ids[joined], "n": 0})[joined != np.arange(len(ids))])
         return pd.concat(out)
@@ -65,10 +67,9 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
     queries = usable.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks))).withColumn("shard", every_shard)
     found = cut_lineage(graphs.withColumn("block", every_block).groupBy("shard", "block")
                         .cogroup(queries.groupBy("shard", "block")).applyInPandas(search, "a bigint, b bigint, n bigint"))
-    # A vector always finds itself, so one is taken off.
-    counts = found.groupBy(F.col("a").alias("id")).agg((F.sum("n") - 1).alias("n_links"))
+    counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
     roots = connected_components(found.where("a != b"), "a", "b").withColumnRenamed("node", "id")
     keys = rows.select(F.col(key).cast("bigint").alias("id")).distinct()
     return (keys.join(counts, "id", "left").join(roots, "id", "left")
-            .select(F.col("id").alias(key), F.greatest(F.coalesce("n_links", F.lit(0)), F.lit(0)).alias("n_links"),
+            .select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("root", "id").alias("component_id"), F.col("root").isNull().alias("kept")))

@@ -51,6 +51,15 @@ def test_every_id_lies_in_one_piece(spark, tokenizer_file):
         _check(packing.pack_documents(docs.repartition(3), tokenizer_file, size=size).collect(), texts, tokenizer_file, size)
 
 
+def test_ids_of_all_letters_and_digits_before_a_comma(tokenizer_file):
+    chars = [c for c in map(chr, range(0x80, 0x30000)) if c.isalnum()]
+    words = [word for c in chars for word in (f"{c},", f"a{c}.")] + ["BELEDİYESİ,"]
+    word_ids = packing.WordIds(tokenizer_file)
+    expected = Tokenizer.from_file(tokenizer_file).encode_batch(words, add_special_tokens=False)
+    wrong = [w for w, e in zip(words, expected) if np.frombuffer(word_ids.of_text(w), dtype="<u4").tolist() != e.ids]
+    assert wrong == []
+
+
 def test_null_keys_and_no_documents(spark, tokenizer_file):
     docs = spark.createDataFrame([(None, "a b"), (None, None)], "doc_id bigint, text string")
     assert [r["doc_id"] for r in packing.pack_documents(docs, tokenizer_file).collect()][:2] == [None, None]

@@ -111,11 +111,21 @@ def test_thousands_of_vectors_that_link_without_being_copies(spark):
 
     unit = points[:2100] / np.linalg.norm(points[:2100].astype(np.float64), axis=1, keepdims=True)
     joined = np.arange(len(unit))
-    row, _, count = SmallWorld(unit).links(unit[::10], 0.9, 32, joined)  # a beam far shorter than the group
-    assert np.bincount(row, count).tolist() == (links[:2100:10] + 1).tolist()
+    own = np.where(np.arange(210) % 2, 10 * np.arange(210), -1)
+    row, _, count = SmallWorld(unit).links(unit[::10], 0.9, 32, joined, own)  # a beam far shorter than the group
+    assert np.bincount(row, count).tolist() == (links[:2100:10] + (own < 0)).tolist()
 
 
 def test_no_vectors(spark):
     assert vector_dedup.near_duplicate_vectors(_frame(spark, [])).collect() == []
     found = vector_dedup.near_duplicate_vectors(_frame(spark, [], ODD[:2])).collect()
     assert sorted((r["vec_id"], r["n_links"], r["kept"]) for r in found) == [(9001, 0, True), (9002, 0, True)]
+
+
+def test_vectors_of_another_length_are_left_out(spark):
+    points = np.vstack([_clusters(7, 40, 1, 1), _clusters(7, 40, 1, 1)])
+    short = [(500 + i, [1.0] * (8 if i % 2 else 24)) for i in range(10)]
+    frame = _frame(spark, points, short)
+    found = {r["vec_id"]: r["n_links"] for r in vector_dedup.near_duplicate_vectors(frame).collect()}
+    assert [found[i] >= 1 for i in range(len(points))] == [True] * len(points) and all(found[k] == 0 for k, _ in short)
+    assert {r["vec_id"] for r in _search(frame)} <= set(range(len(points)))
