@@ -1,16 +1,18 @@
 """Removal of passages that repeat earlier text, by winnowing over line hashes.
 
-A window is the shortest run of lines that holds a given number of words.  Its smallest
-line hash is its fingerprint, so two copies of a passage of that size always share one.
-Windows that agree in the fingerprint and in all their lines are matched with the first
-such window.  Windows run forwards and backwards from every line, and overlapping matches
-join, so a match extends both ways as far as the texts agree.  Everything here is
+A window is the shortest run of lines that holds a given number of words.  Short runs of lines
+inside it, of half as many words, are hashed, and the smallest hash is the window's
+fingerprint.  Neighbouring windows mostly share it, so few places are selected, but two
+copies of a passage of the window's size always select the same one.  Only windows around
+fingerprints that occur at several places go on: those with the same lines are matched with
+the first such window.  Windows run forwards and backwards from every line, and overlapping
+matches join, so a match extends both ways as far as the texts agree.  Everything here is
 DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -35,16 +37,26 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
     rows = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     lines = _lines(rows.where("text is not null"))
     document = Window.partitionBy("doc", "version")
-    windows = []
-    for order, reach in (("before", (0, min_words - 1)), ("upto", (1 - min_words, 0))):
-        frame = document.orderBy(order).rangeBetween(*reach)
-        windows.append(F.struct(
-            F.lit(order).alias("direction"), F.min("hash").over(frame).alias("fingerprint"),
-            F.xxhash64(F.collect_list("hash").over(frame)).alias("content"), F.sum("words").over(frame).alias("size"),
-            F.min("line").over(frame).alias("first"), F.max("line").over(frame).alias("last")))
-    found = (lines.select("doc", "version", *(w.alias(f"w{i}") for i, w in enumerate(windows)))
-             .select("doc", "version", F.inline(F.array("w0", "w1"))).where(F.col("size") >= min_words).drop("size"))
-    same = ["direction", "fingerprint", "content"]
+    ahead, behind = document.orderBy("before"), document.orderBy("upto")
+    run_words = (min_words + 1) // 2
+    run, window = ahead.rangeBetween(0, run_words - 1), ahead.rangeBetween(0, min_words - 1)
+    # Runs that start this early end inside the window, whatever follows it.
+    inside = ahead.rangeBetween(0, min_words - run_words)
+    lines = lines.withColumn("run", F.xxhash64(F.collect_list("hash").over(run))).withColumn(
+        "chosen", F.when(F.sum("words").over(window) >= min_words, F.min(F.struct("run", "before")).over(inside)))
+    places = lines.where("chosen is not null").select("doc", "version", "chosen").distinct()
+    shared = places.groupBy(F.col("chosen.run").alias("fingerprint")).count().where("count > 1")
+
+    def windows(forwards: bool, frame: WindowSpec) -> Column:
+        # A window that ends at a line begins with one that starts at its first line.
+        return F.struct(F.lit(forwards).alias("forwards"), F.first("chosen").over(frame)["run"].alias("fingerprint"),
+                        F.xxhash64(F.collect_list("hash").over(frame)).alias("content"), F.sum("words").over(frame).alias("size"),
+                        F.min("line").over(frame).alias("first"), F.max("line").over(frame).alias("last"))
+
+    found = (lines.select("doc", "version", windows(True, window).alias("w0"), windows(False, behind.rangeBetween(1 - min_words, 0)).alias("w1"))
+             .select("doc", "version", F.inline(F.array("w0", "w1"))).where(F.col("size") >= min_words).drop("size")
+             .join(shared, "fingerprint", "left_semi"))
+    same = ["forwards", "fingerprint", "content"]
     place = F.struct("doc", "version", "first")
     originals = found.groupBy(*same).agg(F.min(place).alias("original"), F.count("*").alias("copies")).where("copies > 1")
     repeats = found.join(originals, same).where(place > F.col("original")).select("doc", "version", "first", "last")

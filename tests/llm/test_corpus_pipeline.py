@@ -43,5 +43,17 @@ def test_texts_stay_when_no_language_is_given(spark):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 4, 5]
 
 
+def test_columns_named_like_results_stay(spark, tmp_path):
+    names = ["score", "predicted", "lang_pred", "lang_spans", "removed_lines"]
+    words = [f"the report number {i} covers water levels in spring" for i in range(30)]
+    docs = spark.createDataFrame([(i, t, "en", "x", len(t), *names) for i, t in enumerate(words)],
+                                 f"{DOCS}, {', '.join(f'{n} string' for n in names)}")
+    tables = _tables(spark, tmp_path, [], [(i, 1, i % 2) for i in range(30)])
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.drop_toxic, corpus_pipeline.cut_repeated_passages):
+        kept = stage(spark, docs, tables)
+        assert kept.columns == docs.columns
+        assert {tuple(r[n] for n in names) for r in kept.collect()} == {tuple(names)}
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, _tables(spark, tmp_path, [], [])).collect() == []
