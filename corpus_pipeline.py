@@ -7,8 +7,9 @@ kept, and is written as Parquet before the next begins.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm import language, line_dedup, packing, simhash, toxicity
@@ -20,9 +21,25 @@ from modelyard.sources.tables import table_path
 BATCH_ROWS = 1000
 
 
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def _use_small_batches(spark: SparkSession) -> None:
-    """From now on the session hands over ``BATCH_ROWS`` rows at a time; results do not change."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    """From now on the session hands over ``BATCH_ROWS`` rows at a time; results do not change.
+
+    Spark reads the setting when a stage is written, so only :func:`run` can restore it.
+    """
+    spark.conf.set(BATCH_CONF, BATCH_ROWS)
+
+
+def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The documents for which ``condition`` holds on what ``judge`` finds out about their texts.
+
+    Other columns are renamed meanwhile, so that none clashes with a new one.
+    """
+    hidden = {c: f"kept_{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    kept = judge(docs.withColumnsRenamed(hidden)).where(condition)
+    return kept.select(*(F.col(hidden.get(c, c)).alias(c) for c in docs.columns))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,8 +48,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = language.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_languages(docs, model)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    return _keep(docs, lambda texts: language.identify_languages(texts, model), F.col("lang_pred") != language.UNKNOWN)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,14 +56,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     _use_small_batches(spark)
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     model = toxicity.fit_toxicity(docs, labels)
-    return toxicity.score_toxicity(docs, model).where(F.col("predicted") == 0).select(*docs.columns)
+    return _keep(docs, lambda texts: toxicity.score_toxicity(texts, model), F.col("predicted") == 0)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; ``n_chars`` follows the text."""
-    cut = line_dedup.remove_repeated_lines(docs)
+    own = docs.withColumnRenamed("removed_lines", "kept_removed_lines")
+    cut = line_dedup.remove_repeated_lines(own)
     n_chars = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    cut = cut.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(*own.columns)
+    return cut.withColumnRenamed("kept_removed_lines", "removed_lines")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -74,8 +92,12 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents table and return the packed sequences."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    for name, stage in STAGES:
-        path = output_path(spark, "corpus_pipeline", name)
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    rows_before = spark.conf.get(BATCH_CONF)
+    try:
+        for name, stage in STAGES:
+            path = output_path(spark, "corpus_pipeline", name)
+            stage(spark, docs, tables_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(BATCH_CONF, rows_before)
     return docs
