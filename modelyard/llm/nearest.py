@@ -2,8 +2,8 @@
 
 The trees are grown on a bounded sample and halve it at every node.  Every row goes to one
 leaf of each tree.  A query walks all trees through one priority queue, nearest splits
-first, until it has met enough leaves.  The rows of those leaves are then ranked by
-their exact distance.
+first, until it has met enough leaves; a trial on the sample tells how many that are.  The
+rows of those leaves are then ranked by their exact distance, each of them once.
 """
 
 from __future__ import annotations
@@ -64,14 +64,21 @@ class Forest:
                 node[:] = 2 * node + 1 + right[each, node]
         return out
 
-    def search(self, query: np.ndarray, leaves: int) -> list[tuple[int, int]]:
-        """The first ``leaves`` (tree, leaf) that the shared queue reaches."""
+    def search(self, query: np.ndarray, leaves: int, sizes: np.ndarray | None = None, rows: int = 0) -> list[tuple[int, int]]:
+        """The first ``leaves`` (tree, leaf) that the shared queue reaches.
+
+        With the ``sizes`` of the leaves by (tree, leaf) the search goes on until one tree alone has
+        given ``rows`` rows.
+        """
         margins = self.normals @ query - self.offsets
         queue, found = [(0.0, tree, 0) for tree in range(len(margins))], []
-        while queue and len(found) < leaves:
+        met = np.zeros(len(margins)) if sizes is not None else np.full(1, rows)
+        while queue and (len(found) < leaves or met.max() < rows):
             distance, tree, node = heapq.heappop(queue)
             if node >= margins.shape[1]:
                 found.append((tree, node))
+                if sizes is not None:
+                    met[tree] += sizes[tree, node - margins.shape[1]]
                 continue
             margin = margins[tree, node]
             near, far = (2 * node + 2, 2 * node + 1) if margin > 0 else (2 * node + 1, 2 * node + 2)
@@ -80,18 +87,42 @@ class Forest:
         return found
 
 
+def leaves_for(forest: Forest, sample: np.ndarray, k: int, recall: float, probes: int = 200) -> int:
+    """How many leaves a search must meet to find ``recall`` of the ``k`` nearest rows of the sample.
+
+    The full table is denser, so its nearest rows lie closer and are met earlier.
+    """
+    leaf, total = forest.leaves(sample), len(forest.normals) * (forest.normals.shape[1] + 1)
+    squares, met = (sample ** 2).sum(axis=1), []
+    for i in range(0, len(sample), -(-len(sample) // probes)):
+        distance = squares - 2 * (sample @ sample[i])
+        distance[i] = np.inf
+        near = np.argsort(distance)[:min(k, len(sample) - 1)]
+        turn = np.full((len(forest.normals), leaf.max() + 1), total)
+        for number, visited in enumerate(forest.search(sample[i], total), 1):
+            if visited[1] <= leaf.max():
+                turn[visited] = number
+        met += [turn[np.arange(len(turn)), own].min() for own in leaf[near]]
+    return int(np.quantile(met, recall, method="higher")) if met else 1
+
+
 def _closest(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` nearest rows of each query by exact distance, ties to the smaller id."""
+    """The ``k`` nearest rows of each query by exact distance, ties to the smaller id.
+
+    Rows that the query meets in an earlier tree are left to that tree.
+    """
     order = np.argsort(rows["id"].to_numpy(), kind="stable")
     ids, points = rows["id"].to_numpy()[order], np.stack(rows["vector"].to_numpy())[order]
+    earlier = np.stack(rows["leaves"].to_numpy())[order][:, :rows["tree"].iloc[0]]
     squares = (points ** 2).sum(axis=1)
     found = []
-    for query, own in zip(queries["id"], queries["vector"]):
-        rough = squares - 2 * (points @ own) + own @ own
-        # One more than k, as the query may be among the rows; rounding must not decide ties.
-        last = np.partition(rough, k)[k] if len(rough) > k else np.inf
-        near = np.flatnonzero(rough <= last + 1e-9 * (1 + squares.max()))
-        near = near[ids[near] != query]
+    for query, own, visited in zip(queries["id"], queries["vector"], queries["visited"]):
+        met = np.unpackbits(np.frombuffer(visited, dtype=np.uint8))
+        new = np.flatnonzero(~met[earlier].any(axis=1) & (ids != query))
+        rough = squares[new] - 2 * (points[new] @ own) + own @ own
+        # Rounding must not decide ties.
+        last = np.partition(rough, k - 1)[k - 1] if len(rough) > k else np.inf
+        near = new[rough <= last + 1e-9 * (1 + squares.max())]
         exact = np.sqrt(((points[near] - own) ** 2).sum(axis=1))
         best = np.lexsort((ids[near], exact))[:k]
         found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": exact[best]}))
@@ -99,48 +130,60 @@ def _closest(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
 
 
 def nearest_neighbours(rows: DataFrame, is_query: Column, key: str = "vec_id", vector: str = "embedding", k: int = 10,
-                       trees: int = 4, depth: int = 6, searched_leaves: int = 84, sample_rows: int = 20_000,
+                       trees: int = 4, leaf_rows: int = 800, max_depth: int = 10, recall: float = 0.95, sample_rows: int = 20_000,
                        group_rows: int = 20_000, seed: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest rows found for each row where ``is_query`` holds.
 
     ``score`` is the Euclidean distance; ties go to the smaller id and a query never finds
     itself.  Null, zero and non-finite vectors take no part, and of rows with the same id one
-    counts.  ``searched_leaves`` out of ``trees * 2 ** depth`` trades time for recall.  Leaves
-    with more than ``group_rows`` rows are ranked in several parts, and queries in blocks of
-    about that size.
+    counts.  The trees are as deep as leaves of about ``leaf_rows`` rows need, up to
+    ``max_depth``, and as many leaves are searched as find ``recall`` of the nearest rows in a
+    sample.  Leaves with more than ``group_rows`` rows are ranked in several parts, and queries
+    in blocks of about that size.
     """
     spark = rows.sparkSession
     usable = vectors(rows, key, vector, F.coalesce(is_query, F.lit(False)).alias("is_query"))
+    total = usable.count()
     sample = about(usable, "id", sample_rows).select("vector").toArrow()["vector"]
     if not len(sample):
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    shared = spark.sparkContext.broadcast(Forest.grow(matrix(sample), trees, depth, seed))
+    sample = matrix(sample)
+    depth = min(max_depth, max(0, round(math.log2(total / leaf_rows))))
+    forest = Forest.grow(sample, trees, depth, seed)
+    searched_leaves = leaves_for(forest, sample, k, recall)
+    shared = spark.sparkContext.broadcast(forest)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                leaf = shared.value.leaves(matrix(batch["vector"]))
+                # Leaves are numbered through all trees.
+                leaf = shared.value.leaves(matrix(batch["vector"])) - (2 ** depth - 1) + np.arange(trees) * 2 ** depth
                 at = pa.array(np.repeat(np.arange(len(leaf)), trees))
+                own = pa.FixedSizeListArray.from_arrays(pa.array(leaf.ravel()), trees).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].take(at), batch["vector"].take(at), pa.array(np.tile(np.arange(trees), len(leaf))), pa.array(leaf.ravel())],
-                    names=["id", "vector", "tree", "leaf"])
+                    [batch["id"].take(at), batch["vector"].take(at), own.take(at), pa.array(np.tile(np.arange(trees), len(leaf))),
+                     pa.array(leaf.ravel())], names=["id", "vector", "leaves", "tree", "leaf"])
+
+    placed = usable.drop("is_query").mapInArrow(place, "id bigint, vector array<double>, leaves array<bigint>, tree bigint, leaf bigint")
+    sizes = placed.groupBy("leaf").count().collect()  # at most trees * 2 ** depth rows
+    leaf_sizes = np.zeros(trees * 2 ** depth, dtype=np.int64)
+    leaf_sizes[[r["leaf"] for r in sizes]] = [r["count"] for r in sizes]
+    leaf_sizes = leaf_sizes.reshape(trees, -1)
+    parts = [(r["leaf"], -(-r["count"] // group_rows)) for r in sizes]
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            visits = [shared.value.search(q, searched_leaves) for q in matrix(batch["vector"])] if batch.num_rows else []
-            at = pa.array(np.repeat(np.arange(len(visits)), [len(v) for v in visits]))
-            tree, leaf = zip(*(x for v in visits for x in v)) if visits else ((), ())
+            met = np.zeros((batch.num_rows, trees * 2 ** depth), dtype=bool)
+            for own, query in zip(met, matrix(batch["vector"]) if batch.num_rows else ()):
+                own[[tree * 2 ** depth + node - (2 ** depth - 1) for tree, node in shared.value.search(query, searched_leaves, leaf_sizes, k + 1)]] = True
+            at, leaf = np.nonzero(met)
+            visited = pa.array([row.tobytes() for row in np.packbits(met, axis=1)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(at), batch["vector"].take(at), pa.array(tree, pa.int64()), pa.array(leaf, pa.int64())],
-                names=["id", "vector", "tree", "leaf"])
-
-    schema = "id bigint, vector array<double>, tree bigint, leaf bigint"
-    placed = usable.drop("is_query").mapInArrow(place, schema)
-    sizes = placed.groupBy("tree", "leaf").count().collect()  # at most trees * 2 ** depth rows
-    parts = [(r["tree"], r["leaf"], -(-r["count"] // group_rows)) for r in sizes]
+                [batch["id"].take(pa.array(at)), batch["vector"].take(pa.array(at)), visited.take(pa.array(at)), pa.array(leaf)],
+                names=["id", "vector", "visited", "leaf"])
 
     def with_parts(at_leaf: DataFrame) -> DataFrame:
-        return at_leaf.join(F.broadcast(spark.createDataFrame(parts, "tree bigint, leaf bigint, parts bigint")), ["tree", "leaf"])
+        return at_leaf.join(F.broadcast(spark.createDataFrame(parts, "leaf bigint, parts bigint")), "leaf")
 
     queries = usable.where("is_query").drop("is_query")
     # Queries that visit a leaf on average; no leaf has more than all of them.
@@ -148,9 +191,9 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, key: str = "vec_id", v
     blocks = max(1, math.ceil(visitors / group_rows))
     placed = with_parts(placed).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     placed = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    queries = with_parts(queries.mapInArrow(visit, schema)).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int"))
-    group = ["tree", "leaf", "part", "block"]
+    queries = with_parts(queries.mapInArrow(visit, "id bigint, vector array<double>, visited binary, leaf bigint"))
+    queries = queries.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int"))
+    group = ["leaf", "part", "block"]
     found = queries.groupBy(*group).cogroup(placed.groupBy(*group)).applyInPandas(
         lambda q, r: _closest(q, r, k) if len(q) and len(r) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}),
         "query_id bigint, vec_id bigint, score double")

@@ -46,6 +46,19 @@ def test_recall_and_exact_distances(spark):
     assert hits >= 0.9 * 10 * len(points) / 100
 
 
+def test_fewer_rows_are_compared_than_the_table_has(spark):
+    points = np.random.default_rng(8).normal(size=(6000, 16))
+    forest = nearest.Forest.grow(points, 4, 5, 1)
+    leaf, leaves = forest.leaves(points), nearest.leaves_for(forest, points, 10, 0.95)
+    met, hits = 0, 0
+    for query in points[:100]:
+        visited = forest.search(query, leaves)
+        own = np.any([leaf[:, tree] == node for tree, node in visited], axis=0)
+        met += own.sum()
+        hits += own[np.argsort(((points - query) ** 2).sum(axis=1))[1:11]].sum()
+    assert hits >= 900 and met <= 0.7 * 100 * len(points)
+
+
 def test_groups_of_queries_and_rows_stay_small(spark, monkeypatch):
     frame = _frame(spark, _clusters(1, 300, 10, 0.5))
     options = {"sample_rows": 1000, "k": 3}
@@ -67,6 +80,9 @@ def test_groups_of_queries_and_rows_stay_small(spark, monkeypatch):
 def test_ties_copies_and_few_rows(spark):
     found = _search(_frame(spark, np.ones((5, 16)), [(0, [1.0] * 16), (200, [2.0] * 16)]))
     assert [(r["query_id"], r["vec_id"]) for r in found] == [(0, 1), (0, 2), (0, 3), (0, 4), (0, 200)] + [(200, i) for i in range(5)]
+    # Copies fill most leaves, and a query beside them still finds ten others.
+    copies = np.vstack([np.ones((3000, 16)), _clusters(9, 30, 1, 1)])
+    assert len(_search(_frame(spark, copies), leaf_rows=20)) == 10 * 31
     assert _search(_frame(spark, [], ODD)) == [] and _search(_frame(spark, [])) == []
     assert _search(_frame(spark, np.ones((1, 16)))) == []
 
