@@ -5,11 +5,13 @@ space.  New parts of equal length form one matrix and advance together: hashes o
 substrings are looked up among the sorted hashes of the pieces, and each step picks the
 best piece of every part at once.  Unigram models take the path of the highest sum of
 scores (Viterbi with back-pointers).  BPE models define their result by merges, which no
-sum of scores reproduces, so there each step merges the best pair of every part.
+sum of scores reproduces, so there each step merges the best pair of every part.  Long parts,
+as in text without spaces, are first cut wherever no piece holds both neighbours.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 
@@ -21,6 +23,8 @@ from modelyard.llm.batches import with_fields
 
 SPACE = "▁"
 REMEMBERED_PARTS = 400_000
+LONG_PART = 256  # characters from which a part is cut
+CUT_BLOCK = 100_000  # characters looked at together for that
 _PART = re.compile(" *[^ ]+| +")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.int32(1 << 30)
@@ -43,6 +47,7 @@ class PieceCoder:
         self.known: dict[str, bytes] = {}
         usable = [i for i, p in enumerate(pieces) if i >= bytes_from + 256 and p]
         self.longest = max((len(pieces[i]) for i in usable), default=1)
+        self.by_text = {pieces[i]: i for i in usable}
         hashes = np.array([self._hash(pieces[i]) for i in usable], dtype=np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(usable, dtype=np.int32)[order]
@@ -165,6 +170,50 @@ class PieceCoder:
                 self.known[part] = np.array(own, dtype="<i4").tobytes()
             first = stop
 
+    def _cut(self, part: str) -> list[str]:
+        """The part in pieces that are encoded independently: no piece of the model crosses their edges."""
+        codes = np.frombuffer(part.replace(" ", SPACE).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+        crossed = np.zeros(len(codes) + 1, dtype=np.int64)
+        for at in range(0, len(codes), CUT_BLOCK):
+            table = self._piece_table(codes[None, at:at + CUT_BLOCK + self.longest - 1])[0, :CUT_BLOCK, 2:]
+            start, extra = np.nonzero(table >= 0)
+            np.add.at(crossed, at + start + 1, 1)
+            np.add.at(crossed, at + start + extra + 2, -1)
+        edges = np.flatnonzero(np.cumsum(crossed)[1:-1] == 0) + 1
+        return [part[a:b] for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(part)])]
+
+    def _merge_one(self, part: str) -> bytes:
+        """The ids of one long part by the merges of :meth:`_merge`, with the candidates in a heap."""
+        text, n = part.replace(" ", SPACE), len(part)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        candidates: list[tuple[int, int, int, int]] = []
+
+        def consider(start: int) -> None:
+            middle = after[start]
+            if middle < n and after[middle] - start <= self.longest:
+                piece = self.by_text.get(text[start:after[middle]])
+                if piece is not None:
+                    heapq.heappush(candidates, (int(self.rank[piece]), start, middle, after[middle]))
+
+        for start in range(n):
+            consider(start)
+        while candidates:
+            _, start, middle, end = heapq.heappop(candidates)
+            if after[start] != middle or after[middle] != end:
+                continue  # one of the two has been merged since
+            after[start], after[middle] = end, -1
+            if end < n:
+                before[end] = start
+            consider(start)
+            if before[start] >= 0:
+                consider(before[start])
+        ids, at = [], 0
+        while at < n:
+            piece = self.by_text.get(text[at:after[at]])
+            ids += [self.bytes_from + b for b in text[at].encode()] if piece is None else [piece]
+            at = after[at]
+        return np.array(ids, dtype="<i4").tobytes()
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; none for a null or empty one."""
         split = [_PART.findall(" " + t) if t else [] for t in texts]
@@ -172,14 +221,22 @@ class PieceCoder:
         if len(self.known) + len(new) > REMEMBERED_PARTS:
             self.known.clear()
             new = set().union(*split)
+        cut = {part: self._cut(part) for part in new if len(part) > LONG_PART}
+        new = new.difference(cut).union(*cut.values())
+        if self.merges:
+            self.known |= {part: self._merge_one(part) for part in new if len(part) > LONG_PART}
         by_length: dict[int, list[str]] = {}
-        for part in new:
+        for part in new.difference(self.known):
             by_length.setdefault(len(part), []).append(part)
         for length, parts in by_length.items():
             step = max(1, 200_000 // length)
             for i in range(0, len(parts), step):
                 self._learn(parts[i:i + step])
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), dtype="<i4") for parts in split]
+        self.known |= {part: b"".join(map(self.known.__getitem__, own)) for part, own in cut.items()}
+        encoded = [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), dtype="<i4") for parts in split]
+        for part in [p for p in self.known if len(p) > LONG_PART] if cut else ():
+            del self.known[part]  # not worth their memory
+        return encoded
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; bytes that form no character become U+FFFD."""

@@ -33,6 +33,15 @@ def test_ids_and_round_trip(spark, model_file):
     assert pieces.encode_texts(docs.limit(0), model_file).collect() == []
 
 
+def test_long_parts_without_spaces(model_file):
+    source = random.Random(4)
+    coder, public = pieces.PieceCoder.from_file(model_file), SentencePieceProcessor(model_file=model_file)
+    texts = ["".join(source.choices(letters, k=150_000)) for letters in ("abcdefgh+/019", "你好世界中国人", ["the", "ing", "er", "é"])]
+    texts += ["a" * 20_000, "=" * 257, " " * 3000 + "end"]
+    for text, ids in zip(texts, coder.encode(texts), strict=True):
+        assert ids.tolist() == public.encode(text)
+
+
 def test_unigram_path_has_the_highest_score():
     source = random.Random(9)
     known = ["a", "b", "c", "ab", "bc", "abc", "ca", "▁a", "▁", "▁ab"]
@@ -50,6 +59,7 @@ def test_unigram_path_has_the_highest_score():
         return value[-1]
 
     texts = ["".join(source.choices("abc", k=source.randrange(1, 12))) for _ in range(50)]
+    texts += ["".join(source.choices("abc", k=600)), "b" * 400]
     for text, ids in zip(texts, coder.encode(texts), strict=True):
         assert "".join(names[i] for i in ids) == "▁" + text
         assert np.isclose(sum(scores[i] for i in ids), best("▁" + text))
