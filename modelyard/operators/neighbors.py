@@ -60,6 +60,14 @@ def _select_top(qid, cid, scores, common, k):
                          "score": np.concatenate(out_s), "n_common": np.concatenate(out_n).astype(np.int64)})
 
 
+def _both_ways(qid, cid, scores, common, k: int, apart: bool) -> pd.DataFrame:
+    """The best candidates of each query and, if these are two blocks, the best queries of each candidate."""
+    found = _select_top(qid, cid, scores, common, k)
+    if not apart:
+        return found
+    return pd.concat([found, _select_top(cid, qid, scores.T, None if common is None else common.T, k)], ignore_index=True)
+
+
 def _dense_block(k: int, id_type: str):
     def run(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or cands.empty:
@@ -69,7 +77,7 @@ def _dense_block(k: int, id_type: str):
         scores = (q @ c.T) / np.outer(np.sqrt((q * q).sum(axis=1)), np.sqrt((c * c).sum(axis=1)))
         qid, cid = queries["id"].to_numpy(), cands["cid"].to_numpy()
         scores[qid[:, None] == cid[None, :]] = -np.inf
-        return _select_top(qid, cid, scores, None, k)
+        return _both_ways(qid, cid, scores, None, k, apart=qid[0] not in cid)
     return run
 
 
@@ -107,7 +115,7 @@ def _products(q_idx, q_val, c_idx, c_val, windows, chunk: int):
     return dots, common.astype(np.int64)
 
 
-def _sparse_block(k: int, id_type: str, chunk: int = SPARSE_CHUNK):
+def _sparse_block(k: int, id_type: str, chunk: int = SPARSE_CHUNK, shared_only: bool = True):
     def run(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or cands.empty:
             return _empty(id_type)
@@ -115,25 +123,26 @@ def _sparse_block(k: int, id_type: str, chunk: int = SPARSE_CHUNK):
         c_idx, c_val = cands["cidx"].to_numpy(), cands["cval"].to_numpy()
         qid_all, cid_all = queries["id"].to_numpy(), cands["cid"].to_numpy()
         qn_all, cn_all = queries["norm"].to_numpy(), cands["cnorm"].to_numpy()
+        apart = qid_all[0] not in cid_all
         parts = []
         for c0 in range(0, len(cands), chunk):
             cs = slice(c0, c0 + chunk)
             scores, common = _products(q_idx, q_val, c_idx[cs], c_val[cs], _windows(c_idx[cs]), chunk)
             scores /= np.outer(qn_all, cn_all[cs])
-            scores[(qid_all[:, None] == cid_all[cs][None, :]) | (common == 0)] = -np.inf
-            parts.append(_select_top(qid_all, cid_all[cs], scores, common, k))
+            scores[(qid_all[:, None] == cid_all[cs][None, :]) | (shared_only & (common == 0))] = -np.inf
+            parts.append(_both_ways(qid_all, cid_all[cs], scores, common, k, apart))
         return pd.concat(parts, ignore_index=True)
     return run
 
 
 def _blocked_pairs(vecs: DataFrame, cols: list[str], cand_names: dict[str, str], blocks: int,
                    fn, schema: str) -> DataFrame:
+    """``fn`` on every pair of blocks, once: it scores both sides against each other."""
     blocked = vecs.withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
-    queries = blocked.select(*cols, F.col("blk").alias("qblk"), F.explode(all_blocks).alias("cblk"))
+    queries = blocked.select(*cols, F.col("blk").alias("qblk"), F.explode(F.sequence("blk", F.lit(blocks - 1))).alias("cblk"))
     # Distinct names on the candidate side keep the two co-grouped inputs apart.
     cands = blocked.select(*[F.col(c).alias(cand_names[c]) for c in cols],
-                           F.col("blk").alias("cblk"), F.explode(all_blocks).alias("qblk"))
+                           F.col("blk").alias("cblk"), F.explode(F.sequence(F.lit(0), "blk")).alias("qblk"))
     return (queries.groupBy("qblk", "cblk").cogroup(cands.groupBy("qblk", "cblk"))
             .applyInPandas(fn, schema))
 
@@ -175,18 +184,18 @@ def sparse_vectors(entries: DataFrame, entity: str, key_index: str, value: str)
             .select("id", F.col("e.i").alias("idx"), F.col("e.v").alias("val"), "norm"))
 
 
-def sparse_cosine_top_k(vectors: DataFrame, k: int, block_size: int = SPARSE_BLOCK_SIZE) -> DataFrame:
+def sparse_cosine_top_k(vectors: DataFrame, k: int, block_size: int = SPARSE_BLOCK_SIZE, shared_only: bool = True) -> DataFrame:
     """Top-k cosine neighbours of sparse vectors (id, idx, val, norm).
 
-    Output: id, rank, neighbor, score, n_common.  Only pairs sharing at least one
-    nonzero dimension qualify; self pairs are excluded.
+    Output: id, rank, neighbor, score, n_common.  Self pairs are excluded, and with
+    ``shared_only`` pairs without a common nonzero dimension, whose score is 0.
     """
     id_type = vectors.schema["id"].dataType.simpleString()
     blocks = max(1, math.ceil(vectors.count() / block_size))
     schema = f"id {id_type}, neighbor {id_type}, score DOUBLE, n_common BIGINT"
     pairs = _blocked_pairs(vectors, ["id", "idx", "val", "norm"],
                            {"id": "cid", "idx": "cidx", "val": "cval", "norm": "cnorm"}, blocks,
-                           _sparse_block(k, id_type), schema)
+                           _sparse_block(k, id_type, shared_only=shared_only), schema)
     return _final_top(pairs, k)
 
 

@@ -66,6 +66,15 @@ def test_continuation_lines_join_trimmed(spark):
     assert h == {"organization": "Some Place Town", "lines": "1"}
 
 
+def test_lines_that_belong_to_no_header(spark):
+    # Made-up header blocks with stray lines.
+    blocks = {" x:y\n\tz\nA: 1\n\nbody": {"a": "1"}, "garbage\n more: c\nB: 2\r\nstray\r\n  3\r\n\r\n": {"b": "2 3"},
+              "garbage": {}, "A: 1\nstray": {"a": "1"}, " only\n folded: x": {}}
+    df = spark.createDataFrame([(t,) for t in blocks], "text string")
+    found = df.select("text", F.map_from_entries(header_entries("text")).alias("h")).collect()
+    assert {r["text"]: r["h"] for r in found} == blocks
+
+
 def test_long_text_without_an_empty_line(spark):
     # Made-up text of very many lines.
     text = "a line: of text\n" * 200_000

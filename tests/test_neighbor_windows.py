@@ -51,3 +51,18 @@ def test_scores_match_plain_cosines():
     expected = {(i, j) for i, j in zip(*np.nonzero(dense @ dense.T)) if i != j}
     assert set(zip(top["id"], top["neighbor"])) == expected
     assert np.allclose(top["score"], (dense @ dense.T)[top["id"], top["neighbor"]])
+
+
+def test_small_blocks_give_the_same_neighbours(spark):
+    random = np.random.default_rng(3)
+    entries = [(i, int(d), float(random.integers(1, 5))) for i in range(60) for d in random.choice(40, 4, replace=False)]
+    vectors = neighbors.sparse_vectors(spark.createDataFrame(entries, "id bigint, d bigint, v double"), "id", "d", "v")
+    dense = spark.createDataFrame([(i, random.integers(-3, 4, 5).astype(float).tolist()) for i in range(60)], "vec_id bigint, embedding array<double>")
+
+    def rows(found):
+        return sorted((*tuple(r)[:3], round(r["score"], 9)) for r in found.collect())
+
+    for shared_only in (True, False):
+        whole, cut = (rows(neighbors.sparse_cosine_top_k(vectors, 20, size, shared_only).select("id", "rank", "neighbor", "score")) for size in (1000, 9))
+        assert whole == cut and (shared_only or len(whole) == 60 * 20)
+    assert rows(neighbors.cosine_top_k(dense, 5)) == rows(neighbors.cosine_top_k(dense, 5, block_size=9))
