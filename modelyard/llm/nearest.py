@@ -125,12 +125,12 @@ def _closest(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
         near = new[rough <= last + 1e-9 * (1 + squares.max())]
         exact = np.sqrt(((points[near] - own) ** 2).sum(axis=1))
         best = np.lexsort((ids[near], exact))[:k]
-        found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": exact[best]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        found.append((np.full(len(best), query), ids[near][best], exact[best]))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
 
 def nearest_neighbours(rows: DataFrame, is_query: Column, key: str = "vec_id", vector: str = "embedding", k: int = 10,
-                       trees: int = 4, leaf_rows: int = 800, max_depth: int = 10, recall: float = 0.95, sample_rows: int = 20_000,
+                       trees: int = 4, leaf_rows: int = 800, max_depth: int = 10, recall: float = 0.92, sample_rows: int = 20_000,
                        group_rows: int = 20_000, seed: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest rows found for each row where ``is_query`` holds.
 
