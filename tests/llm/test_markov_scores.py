@@ -88,3 +88,24 @@ def test_states_predict_held_out_texts_better_than_unigrams(spark):
     held = [r for r in markov.score_texts(docs, F.col("learn"), states=4).collect() if r["held_out"]]
     assert len(held) == 40
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held) + 5 * len(held)
+
+
+def test_baum_welch_counts_equal_sums_over_all_state_paths():
+    random = np.random.default_rng(2)
+    states = 3
+    model = markov.HiddenMarkov.from_counts(random.random((states, 1 + states + markov.SYMBOLS)) ** 4)
+    texts = [random.integers(0, 5, n).astype(np.uint16) for n in (1, 4, 6)]
+    expected = np.zeros((states, 1 + states + markov.SYMBOLS))
+    for text in texts:
+        own, total = np.zeros_like(expected), 0.0
+        for path in itertools.product(range(states), repeat=len(text)):
+            weight = model.start[path[0]] * np.prod([model.emits[s, x] for s, x in zip(path, text)])
+            weight *= np.prod([model.moves[a, b] for a, b in zip(path, path[1:])])
+            total += weight
+            own[path[0], 0] += weight
+            for a, b in zip(path, path[1:]):
+                own[a, 1 + b] += weight
+            for state, symbol in zip(path, text):
+                own[state, 1 + states + symbol] += weight
+        expected += own / total
+    assert np.allclose(model.expected_counts(texts), expected, atol=1e-4)
