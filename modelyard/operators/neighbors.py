@@ -240,7 +240,7 @@ def top_unseen_by_dot(users: DataFrame, items: DataFrame, k: int,
             .select("user_id", F.col("rank").cast("int").alias("rank"), "item_id", "score"))
 
 
-def _knn_block(n_neighbors: int, chunk: int = SPARSE_CHUNK):
+def _knn_block(n_neighbors: int, min_rating: float, decimals: int, chunk: int = SPARSE_CHUNK):
     def run(targets: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
         cols = {"user_id": [], "item_id": [], "j": [], "score": [], "r": []}
         if targets.empty or cands.empty:
@@ -270,9 +270,9 @@ def _knn_block(n_neighbors: int, chunk: int = SPARSE_CHUNK):
                     live = np.nonzero((s > 0) & (cid != item))[0]
                     if len(live) == 0:
                         continue
-                    live = live[np.lexsort((cid[live], -s[live]))]   # most similar first
+                    live = live[np.lexsort((cid[live], -np.round(s[live], decimals)))]   # most similar first
                     ratings = c[np.ix_(live, pos)]                    # candidates x target users
-                    ok = ratings != 0
+                    ok = (ratings != 0) & (ratings >= min_rating)
                     keep = ok & (np.cumsum(ok, axis=0) <= n_neighbors)
                     ci, ui = np.nonzero(keep)
                     cols["user_id"].append(users[ui])
@@ -287,13 +287,14 @@ def _knn_block(n_neighbors: int, chunk: int = SPARSE_CHUNK):
 
 
 def knn_neighbours(vectors: DataFrame, targets: DataFrame, n_neighbors: int,
-                   block_size: int = SPARSE_BLOCK_SIZE) -> DataFrame:
+                   block_size: int = SPARSE_BLOCK_SIZE, min_rating: float = 0.0, decimals: int = 15) -> DataFrame:
     """For each target (user_id, item_id), its ``n_neighbors`` best rated items by cosine.
 
     ``vectors``: item rating vectors (id, idx = user ids, val = ratings, norm).
     A neighbour of target (u, i) is an item j != i that u rated (its vector holds
     u) with similarity to i above 0; the best are the most similar, ties to the
-    smaller j.  Target-item blocks are co-grouped with candidate-item blocks; each
+    smaller j.  Only items rated at least ``min_rating`` count, and similarities are compared
+    after rounding to ``decimals``.  Target-item blocks are co-grouped with candidate-item blocks; each
     group computes the block's similarities and keeps at most ``n_neighbors`` rows
     per target, so neither a similarity table nor per-user item pairs exist.
     Output: user_id, item_id, j, score, r (u's rating of j).
@@ -309,7 +310,7 @@ def knn_neighbours(vectors: DataFrame, targets: DataFrame, n_neighbors: int,
          .withColumn("cblk", F.pmod(F.xxhash64("cid"), F.lit(blocks)).cast("int"))
          .withColumn("qblk", every))
     pairs = (q.groupBy("qblk", "cblk").cogroup(c.groupBy("qblk", "cblk"))
-             .applyInPandas(_knn_block(n_neighbors),
+             .applyInPandas(_knn_block(n_neighbors, min_rating, decimals),
                             "user_id BIGINT, item_id BIGINT, j BIGINT, score DOUBLE, r DOUBLE"))
-    w = Window.partitionBy("user_id", "item_id").orderBy(F.col("score").desc(), F.col("j"))
+    w = Window.partitionBy("user_id", "item_id").orderBy(F.round("score", decimals).desc(), F.col("j"))
     return pairs.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n_neighbors).drop("_n")

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.operators.joins import broadcast_if_small
+from modelyard.session import cut_lineage
+
 MIN_RATING = 0.5
 MAX_RATING = 5.0
 
@@ -67,3 +70,21 @@ def drop_resent(ratings: DataFrame) -> DataFrame:
     keys = ["user_id", "item_id", "rating", "rated_at"]
     return (ratings.groupBy(*keys).agg(F.min("seq").alias("seq"))
             .select(*RATING_COLUMNS))
+
+
+def dense_core(ratings: DataFrame, min_ratings: int = 20, keys=("user_id", "item_id")) -> DataFrame:
+    """The largest part of ``ratings`` in which every value of each key has at least ``min_ratings`` rows.
+
+    Dropping a film can take a user below the bound and the other way round, so both are
+    filtered in turn until nothing falls away.
+    """
+    kept = cut_lineage(ratings)
+    n = kept.count()
+    while True:
+        for key in keys:
+            enough = kept.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") >= min_ratings).select(key)
+            kept = kept.join(broadcast_if_small(enough), key, "left_semi").select(*ratings.columns)
+        kept = cut_lineage(kept)
+        n, before = kept.count(), n
+        if n == before:
+            return kept

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.ratings import current_ratings
+from modelyard.session import cut_lineage
 
 
 def usable_pair(label: str = "label", prediction: str = "prediction") -> Column:
@@ -62,6 +63,29 @@ def predictions_with_truth(predictions: DataFrame, ratings: DataFrame) -> DataFr
     return predictions.distinct().join(truth, ["user_id", "item_id"], "left")
 
 
+def paired_comparison(errors: DataFrame) -> DataFrame:
+    """Mean difference of two models' errors on the pairs that both predict, with a 95 % interval.
+
+    ``errors`` holds model, user_id, item_id and error, one row per model and pair.  The standard
+    error is clustered by user, since one user's errors depend on each other.
+    """
+    a = errors.select("user_id", "item_id", F.col("model").alias("model_a"), F.col("error").alias("error_a"))
+    b = errors.select("user_id", "item_id", F.col("model").alias("model_b"), F.col("error").alias("error_b"))
+    models = ["model_a", "model_b"]
+    per_user = cut_lineage(a.join(b, ["user_id", "item_id"]).where("model_a < model_b").groupBy(*models, "user_id")
+                           .agg(F.count("*").alias("pairs"), F.sum(F.col("error_a") - F.col("error_b")).alias("diff")))
+    means = per_user.groupBy(*models).agg(F.sum("pairs").alias("n"), F.count("*").alias("n_users"),
+                                          (F.sum("diff") / F.sum("pairs")).alias("mean_diff"))
+    off = F.col("diff") - F.col("pairs") * F.col("mean_diff")
+    spread = per_user.join(means, models).groupBy(*models, "n", "n_users", "mean_diff").agg(F.sum(off * off).alias("squares"))
+    users = F.col("n_users")
+    se = F.when(users > 1, F.sqrt(users / F.nullif(users - 1, F.lit(0)) * F.col("squares")) / F.col("n"))
+    bounds = spread.withColumn("se", se).withColumns({"ci_low": F.col("mean_diff") - 1.96 * F.col("se"),
+                                                      "ci_high": F.col("mean_diff") + 1.96 * F.col("se")})
+    better = F.when(F.col("ci_high") < 0, F.col("model_a")).when(F.col("ci_low") > 0, F.col("model_b"))
+    return bounds.select(*models, "n", "n_users", "mean_diff", "se", "ci_low", "ci_high", better.alias("better"))
+
+
 def builtin_regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> dict:
     """MSE, RMSE, MAE, R squared and explained variance from MLlib's ``RegressionEvaluator``.
 

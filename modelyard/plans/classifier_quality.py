@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators import classification as C
+from modelyard.operators.calibration import apply_calibration, fit_calibration
+from modelyard.session import cut_lineage, output_path
 from modelyard.sources.tables import read_table
 
 
@@ -56,3 +58,22 @@ def choose_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per model: accuracy, precision and recall at 0.5 and both curve areas."""
     return C.classifier_report(_scores(spark, data_dir))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Probabilities for the test messages' scores, calibrated on the training messages.
+
+    Rows without a score from 0 to 1 are left out.
+    Writes the fitted functions to ``functions`` and each model's mean squared error before and
+    after to ``errors`` below ``location``, by default a new shared folder.
+    """
+    scores = read_table(spark, data_dir, "class_scores").where(F.col("score").between(0, 1))
+    location = location or output_path(spark, "models", "calibration")
+    fit_calibration(scores.where(F.col("path").startswith("train/") & F.col("label").isin(0, 1))).write.parquet(f"{location}/functions")
+    test = scores.where(F.col("path").startswith("test/"))
+    calibrated = cut_lineage(apply_calibration(test, spark.read.parquet(f"{location}/functions")))
+    labelled = calibrated.join(test.where(F.col("label").isin(0, 1)).select("model", "path", "label"), ["model", "path"])
+    labelled.groupBy("model").agg(
+        F.count("*").alias("n"), F.avg((F.col("score") - F.col("label")) ** 2).alias("score_mse"),
+        F.avg((F.col("probability") - F.col("label")) ** 2).alias("probability_mse")).write.parquet(f"{location}/errors")
+    return calibrated

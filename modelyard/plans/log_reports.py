@@ -19,7 +19,7 @@ from modelyard.operators.joins import broadcast_if_small
 from modelyard.operators.positions import prefix_max_before
 from modelyard.operators.topk import join_values
 from modelyard.operators.ratings import (
-    current_ratings, drop_resent, is_valid_rating, valid_lines)
+    current_ratings, dense_core, drop_resent, is_valid_rating, valid_lines)
 from modelyard.session import output_path
 from modelyard.sources.tables import read_table
 from modelyard.sources.versions import read_version, write_version
@@ -267,3 +267,9 @@ def invalid_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     users = _users_once(spark, data_dir).where(~is_missing("occupation"))
     return (users.join(allowed, "occupation", "left_anti")
             .groupBy("occupation").agg(F.count_distinct("user_id").alias("n_users")))
+
+
+def rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current ratings between users and films that have at least twenty of them each."""
+    current = current_ratings(read_table(spark, data_dir, "ratings"))
+    return dense_core(current).select("user_id", "item_id", "rating", "rated_at", "seq")

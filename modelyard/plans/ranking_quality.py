@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from modelyard.operators.joins import broadcast_if_small
+from modelyard.operators.list_variety import catalogue_use, diversity, novelty
 from modelyard.operators.ranking import dedup_lists, per_user_ranking, ranking_summary
 from modelyard.operators.ratings import current_ratings
+from modelyard.session import cut_lineage
 from modelyard.sources.tables import read_table
 
 K = 10
@@ -70,3 +72,16 @@ def user_segment_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAP, MAP@10, precision@10, recall@10 and NDCG@10 per model."""
     return ranking_summary(per_user_scores(spark, data_dir))
+
+
+def recommendation_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue coverage, concentration, novelty and variety of each model's lists of known films."""
+    films, ratings = read_table(spark, data_dir, "films").select("item_id"), read_table(spark, data_dir, "ratings")
+    entries = cut_lineage(read_table(spark, data_dir, "recommendations").join(broadcast_if_small(films), "item_id", "left_semi")
+                          .select("model", "user_id", "item_id").distinct())
+    genres = read_table(spark, data_dir, "genres").select("genre_id")
+    links = read_table(spark, data_dir, "film_genres").join(broadcast_if_small(genres), "genre_id", "left_semi")
+    lists = entries.groupBy("model").agg(F.count_distinct("user_id").alias("n_lists"))
+    return (lists.join(catalogue_use(entries, films.count()), "model").join(novelty(entries, ratings), "model")
+            .join(diversity(entries, links), "model", "left")
+            .select("model", "n_lists", "coverage", "gini", "novelty", "diversity"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators.regression import error_summary, predictions_with_truth
+from modelyard.operators.regression import error_summary, paired_comparison, predictions_with_truth
 from modelyard.sources.tables import read_table
 
 
@@ -70,3 +70,14 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
                         & F.col("truth").isNotNull())
     return error_summary(used, by=["model", "occupation"], label="truth") \
         .select("model", "occupation", "n", "rmse", "mae")
+
+
+def compare_rating_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one rating model's squared errors are lower than another's on the same ratings.
+
+    A model's prediction for a pair is the mean of its distinct finite ones.
+    """
+    finite = scored_predictions(spark, data_dir).where(
+        (F.abs("prediction") < float("inf")) & F.col("truth").isNotNull())  # NaN is above infinity
+    predicted = finite.groupBy("model", "user_id", "item_id").agg(F.avg("prediction").alias("prediction"), F.first("truth").alias("truth"))
+    return paired_comparison(predicted.withColumn("error", (F.col("prediction") - F.col("truth")) ** 2))

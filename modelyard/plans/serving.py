@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.joins import broadcast_if_small
+from modelyard.operators.neighbors import knn_neighbours, sparse_vectors
 from modelyard.operators.ratings import current_ratings, valid_lines
 from modelyard.operators.serving import fit_predictor, load_predictor, mark_unfit, publishable_lists
 from modelyard.plans.evaluation import popularity_ranking
@@ -53,3 +54,20 @@ def publish_recommendations(spark: SparkSession, data_dir: str, location: str |
     replace_groups(published.select("model", "user_id", F.col("rank").cast("int").alias("rank"), "item_id", "title", "source"),
                    f"{location}/published", replaced)
     return read_version(spark, f"{location}/published", PUBLISHED)
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str, liked: float = 4.0) -> DataFrame:
+    """Each recommended film with the film its user rated at least ``liked`` that is most similar to it.
+
+    Similarity is the cosine of the films' current ratings over users; equal ones, to nine decimals,
+    go to the smaller item id.  A film without such a neighbour keeps NULLs.
+    """
+    lists = read_table(spark, data_dir, "recommendations").select("model", "user_id", "rank", "item_id")
+    current = cut_lineage(current_ratings(read_table(spark, data_dir, "ratings")).select("user_id", "item_id", "rating"))
+    nearest = knn_neighbours(sparse_vectors(current, "item_id", "user_id", "rating"), lists.select("user_id", "item_id").distinct(),
+                             1, min_rating=liked, decimals=9)
+    titles = read_table(spark, data_dir, "films").select(F.col("item_id").alias("reason_item_id"), F.col("title").alias("reason_title"))
+    reasons = (nearest.select("user_id", "item_id", F.col("j").alias("reason_item_id"), F.col("score").alias("similarity"))
+               .join(broadcast_if_small(titles), "reason_item_id", "left"))
+    return (lists.join(reasons, ["user_id", "item_id"], "left")
+            .select("model", "user_id", "rank", "item_id", "reason_item_id", "reason_title", "similarity"))
