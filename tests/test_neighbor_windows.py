@@ -66,3 +66,17 @@ def test_small_blocks_give_the_same_neighbours(spark):
         whole, cut = (rows(neighbors.sparse_cosine_top_k(vectors, 20, size, shared_only).select("id", "rank", "neighbor", "score")) for size in (1000, 9))
         assert whole == cut and (shared_only or len(whole) == 60 * 20)
     assert rows(neighbors.cosine_top_k(dense, 5)) == rows(neighbors.cosine_top_k(dense, 5, block_size=9))
+
+
+def _copies_of_vectors(found):
+    """Steps of the plan that repeat rows, as a shuffle of every vector to all blocks needs."""
+    return found._jdf.queryExecution().optimizedPlan().toString().count("Generate explode")
+
+
+def _few_vectors(spark):
+    entries = spark.createDataFrame([(i, d, 1.0) for i in range(30) for d in (i % 7, 7 + i % 5)], "id bigint, d bigint, v double")
+    return neighbors.sparse_vectors(entries, "id", "d", "v")
+
+
+def test_sparse_vectors_are_shuffled_once_for_all_blocks(spark):
+    assert not _copies_of_vectors(neighbors.sparse_cosine_top_k(_few_vectors(spark), 3, block_size=9))

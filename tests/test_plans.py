@@ -3,7 +3,8 @@
 import pytest
 
 from table_folders import sf_dir
-from modelyard.plans import classifier_quality, evaluation, log_reports, rating_quality
+from modelyard.plans import (
+    classifier_quality, embeddings, evaluation, log_reports, messages, rating_quality, recommenders, serving)
 
 SF = "sf0.01"
 
@@ -52,9 +53,17 @@ def test_validity_filter_reaches_the_scan(spark):
 
 @pytest.mark.parametrize("job", ["similar_messages", "user_cosine_neighbors"])
 def test_neighbours_are_scored_in_blocks(spark, job):
-    from modelyard.plans import messages, recommenders
     fn = getattr(messages, job, None) or getattr(recommenders, job)
     plan = _plan(fn(spark, sf_dir(SF)))
-    assert "FlatMapCoGroupsInPandas" in plan
+    assert "CartesianProduct" in plan and "MapInPandas" in plan
     # no join through the shared dimension (term or item), which would emit one row per pair
     assert "SortMergeJoin [term" not in plan and "SortMergeJoin [item_id" not in plan
+
+
+@pytest.mark.parametrize("job", [
+    recommenders.item_cosine_neighbors,
+])
+def test_vectors_reach_all_blocks_without_copies(spark, job):
+    plan = job(spark, sf_dir(SF))._jdf.queryExecution().optimizedPlan().toString()
+    assert "CartesianProduct" in plan or "shuffle_replicate_nl" in plan
+    assert "Generate explode(sequence" not in plan
