@@ -63,6 +63,7 @@ def test_neighbours_are_scored_in_blocks(spark, job):
 @pytest.mark.parametrize("job", [
     recommenders.item_cosine_neighbors,
     recommenders.user_cosine_neighbors,
+    messages.similar_messages,
 ])
 def test_vectors_reach_all_blocks_without_copies(spark, job):
     plan = job(spark, sf_dir(SF))._jdf.queryExecution().optimizedPlan().toString()
