@@ -64,6 +64,7 @@ def test_neighbours_are_scored_in_blocks(spark, job):
     recommenders.item_cosine_neighbors,
     recommenders.user_cosine_neighbors,
     messages.similar_messages,
+    serving.explain_recommendations,
 ])
 def test_vectors_reach_all_blocks_without_copies(spark, job):
     plan = job(spark, sf_dir(SF))._jdf.queryExecution().optimizedPlan().toString()
