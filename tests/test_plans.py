@@ -65,6 +65,7 @@ def test_neighbours_are_scored_in_blocks(spark, job):
     recommenders.user_cosine_neighbors,
     messages.similar_messages,
     serving.explain_recommendations,
+    recommenders.item_knn_predict,
 ])
 def test_vectors_reach_all_blocks_without_copies(spark, job):
     plan = job(spark, sf_dir(SF))._jdf.queryExecution().optimizedPlan().toString()
