@@ -66,6 +66,7 @@ def test_neighbours_are_scored_in_blocks(spark, job):
     messages.similar_messages,
     serving.explain_recommendations,
     recommenders.item_knn_predict,
+    recommenders.item_knn_eval,
 ])
 def test_vectors_reach_all_blocks_without_copies(spark, job):
     plan = job(spark, sf_dir(SF))._jdf.queryExecution().optimizedPlan().toString()
