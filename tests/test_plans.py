@@ -67,6 +67,7 @@ def test_neighbours_are_scored_in_blocks(spark, job):
     serving.explain_recommendations,
     recommenders.item_knn_predict,
     recommenders.item_knn_eval,
+    embeddings.cosine_neighbors,
 ])
 def test_vectors_reach_all_blocks_without_copies(spark, job):
     plan = job(spark, sf_dir(SF))._jdf.queryExecution().optimizedPlan().toString()
