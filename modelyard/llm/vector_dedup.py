@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,14 +18,13 @@ from modelyard.session import cut_lineage
 QUERY_BLOCK = 1024
 
 
-def _unit(column: pd.Series) -> np.ndarray:
-    rows = np.stack(column.to_numpy())
+def _unit(rows: np.ndarray) -> np.ndarray:
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # no overflow in the squares
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = 0.9,
-                           shards: int = 6, shard_rows: int = 100_000, block_rows: int = 20_000,
+                           shards: int = 6, shard_rows: int = 50_000, block_rows: int = 20_000,
                            recall: float = 0.995) -> DataFrame:
     """One row per vector: its key, ``n_links``, ``component_id`` and ``kept``.
 
@@ -42,31 +42,37 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("id")
-        graph = SmallWorld(_unit(group["vector"]))
+        graph = SmallWorld(_unit(np.stack(group["vector"].to_numpy())))
         content = pickle.dumps((group["id"].to_numpy(), graph, graph.beam_for(cosine, recall)))
         return pd.DataFrame({"shard": [group["shard"].iloc[0]], "graph": [content]})
 
-    def search(graphs: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"a": [], "b": [], "n": []})]
-        for content in graphs["graph"] if len(queries) else ():
-            ids, graph, beam = pickle.loads(content)
+    def pack(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"block": [group["block"].iloc[0]],
+                             "queries": [pickle.dumps((group["id"].to_numpy(), np.stack(group["vector"].to_numpy())))]})
+
+    def search(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        loaded = None
+        for shard, content, block in (pair for frame in pairs for pair in zip(frame["shard"], frame["graph"], frame["queries"])):
+            if shard != loaded:
+                loaded, (ids, graph, beam) = shard, pickle.loads(content)
+            keys, rows = pickle.loads(block)
             joined = np.arange(len(ids))
-            for at in range(0, len(queries), QUERY_BLOCK):
-                part = queries.iloc[at:at + QUERY_BLOCK]
-                own = np.searchsorted(ids, part["id"].to_numpy())
-                own[ids[np.minimum(own, len(ids) - 1)] != part["id"].to_numpy()] = -1
-                row, linked, count = graph.links(_unit(part["vector"]), cosine, beam, joined, own)
-                out.append(pd.DataFrame({"a": part["id"].to_numpy()[row], "b": ids[linked], "n": count}))
-            out.append(pd.DataFrame({"a": ids, "b": ids[joined], "n": 0})[joined != np.arange(len(ids))])
-        return pd.concat(out)
+            for at in range(0, len(keys), QUERY_BLOCK):
+                part = keys[at:at + QUERY_BLOCK]
+                own = np.searchsorted(ids, part)
+                own[ids[np.minimum(own, len(ids) - 1)] != part] = -1
+                row, linked, count = graph.links(_unit(rows[at:at + QUERY_BLOCK]), cosine, beam, joined, own)
+                yield pd.DataFrame({"a": part[row], "b": ids[linked], "n": count})
+            yield pd.DataFrame({"a": ids, "b": ids[joined], "n": 0})[joined != np.arange(len(ids))]
 
     sharded = usable.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
-    graphs = cut_lineage(sharded.groupBy("shard").applyInPandas(build, "shard bigint, graph binary"))
-    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
-    every_shard = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1).cast("bigint")))
-    queries = usable.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks))).withColumn("shard", every_shard)
-    found = cut_lineage(graphs.withColumn("block", every_block).groupBy("shard", "block")
-                        .cogroup(queries.groupBy("shard", "block")).applyInPandas(search, "a bigint, b bigint, n bigint"))
+    graphs = cut_lineage(sharded.groupBy("shard").applyInPandas(build, "shard bigint, graph binary")
+                         .repartitionById(shards, F.col("shard").cast("int")))
+    queries = (usable.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int"))
+               .groupBy("block").applyInPandas(pack, "block int, queries binary").repartitionById(blocks, F.col("block")))
+    # This join reads graphs and queries where they were written; a shuffle would copy every graph for every block.
+    pairs = graphs.crossJoin(queries.select("queries").hint("shuffle_replicate_nl"))
+    found = cut_lineage(pairs.mapInPandas(search, "a bigint, b bigint, n bigint"))
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
     roots = connected_components(found.where("a != b"), "a", "b").withColumnRenamed("node", "id")
     keys = rows.select(F.col(key).cast("bigint").alias("id")).distinct()

@@ -145,3 +145,18 @@ def test_vectors_of_another_length_are_left_out(spark):
     found = {r["vec_id"]: r["n_links"] for r in vector_dedup.near_duplicate_vectors(frame).collect()}
     assert [found[i] >= 1 for i in range(len(points))] == [True] * len(points) and all(found[k] == 0 for k, _ in short)
     assert {r["vec_id"] for r in _search(frame)} <= set(range(len(points)))
+
+
+def test_graphs_are_not_copied_for_every_block_of_queries(spark, monkeypatch):
+    plans, cut_lineage = [], vector_dedup.cut_lineage
+
+    def watched(frame):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return cut_lineage(frame)
+
+    monkeypatch.setattr(vector_dedup, "cut_lineage", watched)
+    points = np.random.default_rng(5).normal(size=(40, 4))
+    found = vector_dedup.near_duplicate_vectors(_frame(spark, points), shards=2, block_rows=10).collect()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    assert {r["vec_id"]: r["n_links"] for r in found} == dict(enumerate((unit @ unit.T >= 0.9).sum(axis=1) - 1))
+    assert plans and not any("Generate explode" in plan for plan in plans)
