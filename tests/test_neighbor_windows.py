@@ -80,3 +80,16 @@ def _few_vectors(spark):
 
 def test_sparse_vectors_are_shuffled_once_for_all_blocks(spark):
     assert not _copies_of_vectors(neighbors.sparse_cosine_top_k(_few_vectors(spark), 3, block_size=9))
+
+
+def test_user_vectors_are_shuffled_once_for_all_items(spark):
+    random = np.random.default_rng(6)
+    users, items = random.integers(-3, 4, (30, 3)).astype(float), random.integers(-3, 4, (40, 3)).astype(float)
+    seen = [random.choice(40, n, replace=False).tolist() for n in range(30)]
+    found = neighbors.top_unseen_by_dot(
+        spark.createDataFrame([(u, users[u].tolist(), seen[u]) for u in range(30)], "user_id bigint, vec array<double>, seen array<bigint>"),
+        spark.createDataFrame([(i, items[i].tolist()) for i in range(40)], "item_id bigint, vec array<double>"), 5, 7, 9)
+    assert not _copies_of_vectors(found)
+    expected = {(u, rank, i) for u in range(30) for rank, i in enumerate(
+        sorted(set(range(40)) - set(seen[u]), key=lambda i: (-(users[u] @ items[i]), i))[:5], 1)}
+    assert {(r["user_id"], r["rank"], r["item_id"]) for r in found.collect()} == expected
