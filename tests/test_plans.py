@@ -68,6 +68,7 @@ def test_neighbours_are_scored_in_blocks(spark, job):
     recommenders.item_knn_predict,
     recommenders.item_knn_eval,
     embeddings.cosine_neighbors,
+    recommenders.als_map_eval,
 ])
 def test_vectors_reach_all_blocks_without_copies(spark, job):
     plan = job(spark, sf_dir(SF))._jdf.queryExecution().optimizedPlan().toString()
