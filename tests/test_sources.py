@@ -90,3 +90,22 @@ def test_sort_ratings_positions(spark):
     df = spark.createDataFrame(rows, "seq bigint, user_id bigint, item_id bigint").repartition(3)
     got = {r["seq"]: r["pos"] for r in sort_ratings(df).collect()}
     assert [s for s, _ in sorted(got.items(), key=lambda kv: kv[1])] == [3, 1, 4, 8, 9, 2, 5, 7, 6, 10]
+
+
+def test_splits_are_sorted_and_the_log_is_shuffled_once_for_all(spark, monkeypatch):
+    from modelyard.plans import evaluation
+    from modelyard.sources.tables import read_table
+    from table_folders import sf_dir
+
+    shuffled, frame = [], type(spark.range(1))
+    deal = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda self, *by: (shuffled.append(self.count()), deal(self, *by))[1])
+    written = evaluation.standard_split_files(spark, sf_dir("sf0.001"))
+    n = read_table(spark, sf_dir("sf0.001"), "ratings").count()
+    assert shuffled == [n] and written.count() == 7 * n
+    folders = {os.path.dirname(f) for f in written.inputFiles()}
+    assert len(folders) == 14
+    for folder in folders:
+        parts = sorted(f for f in written.inputFiles() if os.path.dirname(f) == folder)
+        rows = [(r["user_id"], r["item_id"], r["seq"]) for f in parts for r in spark.read.parquet(f).collect()]
+        assert rows == sorted(rows)
