@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from table_folders import sf_dir
 from modelyard.operators import clustering as K
-from modelyard.operators.factorization import fit_factors, load_factors
+from modelyard.operators.factorization import dense_index, fit_factors, load_factors
 from modelyard.operators.ratings import current_ratings
 from modelyard.plans import embeddings, messages, recommenders
 from modelyard.sources.tables import read_table
@@ -172,3 +172,14 @@ def test_film_clusters_hold_every_film_once(spark, tmp_path):
         n = sum(clusters[f] == r["cluster"] for f in own)
         assert r["n_films"] == n and np.isclose(r["share"], n / sizes[r["cluster"]])
         assert r["lift"] is None if not own else np.isclose(r["lift"], r["share"] * len(films) / len(own))
+
+
+def test_indexed_ratings_are_fitted_and_scored_without_their_ids(spark):
+    ratings = spark.createDataFrame([(u, i, float(1 + (u * i) % 5)) for u in range(1, 20) for i in range(1, 15)],
+                                    "user_id BIGINT, item_id BIGINT, rating DOUBLE").cache()
+    users, items = dense_index(ratings, "user_id", "u").cache(), dense_index(ratings, "item_id", "i").cache()
+    indexed = ratings.join(users, "user_id").join(items, "item_id").select("u", "i", "rating").cache()
+    model = fit_factors(indexed, users=users, items=items, blocks=2)
+    by_index = sorted(r["prediction"] for r in model.predict(indexed).collect())
+    by_id = sorted(r["prediction"] for r in model.predict(ratings).collect())
+    assert by_index == by_id and len(by_id) == 19 * 14
