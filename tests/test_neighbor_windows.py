@@ -93,3 +93,17 @@ def test_user_vectors_are_shuffled_once_for_all_items(spark):
     expected = {(u, rank, i) for u in range(30) for rank, i in enumerate(
         sorted(set(range(40)) - set(seen[u]), key=lambda i: (-(users[u] @ items[i]), i))[:5], 1)}
     assert {(r["user_id"], r["rank"], r["item_id"]) for r in found.collect()} == expected
+
+
+def test_scores_below_those_of_earlier_blocks_are_left_out():
+    vectors = _vectors(np.random.default_rng(4), 50, 60)
+    # Values of both signs, so that some pairs share dimensions and still have a product of 0.
+    vectors["val"] = [v * np.where(np.arange(len(v)) % 2, -1, 1) for v in vectors["val"]]
+    every = neighbors._sparse_block(50)(vectors, _candidates(vectors))
+    shared = [len(np.intersect1d(vectors["idx"][i], vectors["idx"][j])) for i, j in zip(every["id"], every["neighbor"])]
+    assert every["n_common"].tolist() == shared and min(shared) > 0
+    reached = np.where(vectors["id"] % 2, 0.3, -np.inf)
+    better = neighbors._sparse_block(50, chunk=7)(vectors, _candidates(vectors), reached)
+    expected = every[every["score"] >= reached[every["id"]] - 1e-9].reset_index(drop=True)
+    assert 0 < len(better) < len(every)
+    pd.testing.assert_frame_equal(better, expected)
