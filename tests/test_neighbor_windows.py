@@ -107,3 +107,14 @@ def test_scores_below_those_of_earlier_blocks_are_left_out():
     expected = every[every["score"] >= reached[every["id"]] - 1e-9].reset_index(drop=True)
     assert 0 < len(better) < len(every)
     pd.testing.assert_frame_equal(better, expected)
+
+
+def test_long_lists_are_cut_to_what_can_be_best():
+    random = np.random.default_rng(5)
+    which = np.repeat([2, 5, 9], [400, 3, 300])
+    scores = np.round(random.random(len(which)), 2)
+    near = neighbors._near_best(which, scores, 10, 9)
+    for target in (2, 5, 9):
+        own, kept = scores[which == target], scores[(which == target) & near]
+        least = np.sort(own)[-min(10, len(own))]
+        assert sorted(kept) == sorted(own[own >= least])
