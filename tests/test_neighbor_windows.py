@@ -118,3 +118,23 @@ def test_long_lists_are_cut_to_what_can_be_best():
         own, kept = scores[which == target], scores[(which == target) & near]
         least = np.sort(own)[-min(10, len(own))]
         assert sorted(kept) == sorted(own[own >= least])
+
+
+def test_best_neighbours_are_merged_before_they_leave_a_task(spark, monkeypatch):
+    random = np.random.default_rng(7)
+    entries = [(i, int(d), float(random.integers(1, 6))) for i in range(80) for d in random.choice(50, 12, replace=False)]
+    ratings = spark.createDataFrame(entries, "id bigint, d bigint, v double")
+    vectors = neighbors.sparse_vectors(ratings, "id", "d", "v")
+    targets = ratings.selectExpr("d user_id", "(id + 1) % 80 item_id").distinct()
+    monkeypatch.setattr(neighbors, "SMALLEST_BLOCK", 1)
+
+    def best():
+        found = neighbors.knn_neighbours(vectors, targets, 5, block_size=9)
+        return found, sorted((*tuple(r)[:3], round(r["score"], 9), r["r"]) for r in found.collect())
+
+    found, together = best()
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(neighbors, "CANDIDATE_BYTES", 1000)
+    found, apart = best()
+    assert "Window" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert together == apart and together
