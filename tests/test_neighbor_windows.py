@@ -138,3 +138,24 @@ def test_best_neighbours_are_merged_before_they_leave_a_task(spark, monkeypatch)
     found, apart = best()
     assert "Window" in found._jdf.queryExecution().optimizedPlan().toString()
     assert together == apart and together
+
+
+def test_scores_in_single_precision_lose_no_neighbour():
+    random = np.random.default_rng(8)
+    # Vectors that nearly coincide, of very different lengths, and one that is not finite.
+    vectors = (1 + 1e-7 * random.normal(size=(700, 6))) * 10.0 ** random.integers(-20, 20, (700, 1))
+    vectors[5, 2] = np.inf
+    ids = np.arange(700)
+    rows = pd.DataFrame({"id": ids, "vec": list(vectors), "seen": [[i] for i in ids]})
+    cands = rows.drop(columns="seen").add_prefix("c")
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    with np.errstate(invalid="ignore"):
+        cosines, dots = (vectors / lengths) @ (vectors / lengths).T, vectors @ vectors.T
+    finite = np.delete(ids, 5)
+    for find, expected in ((neighbors._dense_block(4, chunk=50), cosines), (neighbors._unseen_block(4, chunk=50), dots)):
+        found = find(rows.drop(5).reset_index(drop=True), cands.drop(5).reset_index(drop=True))
+        for i in finite:
+            others = finite[finite != i]
+            best = np.sort(expected[i, others])[-4:]
+            assert np.allclose(np.sort(found.loc[found["id"] == i, "score"]), best, rtol=1e-12)
+    assert 5 not in set(neighbors._dense_block(4)(rows, cands)["neighbor"])
