@@ -159,3 +159,10 @@ def test_scores_in_single_precision_lose_no_neighbour():
             best = np.sort(expected[i, others])[-4:]
             assert np.allclose(np.sort(found.loc[found["id"] == i, "score"]), best, rtol=1e-12)
     assert 5 not in set(neighbors._dense_block(4)(rows, cands)["neighbor"])
+
+
+def test_many_blocks_of_dense_vectors_do_not_multiply_the_rows_that_are_sorted(spark):
+    vectors = spark.range(250).selectExpr("id vec_id", "array(1D, double(id)) embedding")
+    plan = neighbors.cosine_top_k(vectors, 3, block_size=1)._jdf.queryExecution().optimizedPlan().toString()
+    assert "CartesianProduct" in plan or "shuffle_replicate_nl" in plan
+    assert "Window" not in plan
