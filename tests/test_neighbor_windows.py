@@ -166,3 +166,20 @@ def test_many_blocks_of_dense_vectors_do_not_multiply_the_rows_that_are_sorted(s
     plan = neighbors.cosine_top_k(vectors, 3, block_size=1)._jdf.queryExecution().optimizedPlan().toString()
     assert "CartesianProduct" in plan or "shuffle_replicate_nl" in plan
     assert "Window" not in plan
+
+
+def test_messages_found_by_several_tasks_are_ranked_together(spark, monkeypatch):
+    random = np.random.default_rng(9)
+    entries = [(f"train/{i:02}", int(d), float(random.integers(1, 4))) for i in range(60) for d in random.choice(30, 5, replace=False)]
+    vectors = neighbors.sparse_vectors(spark.createDataFrame(entries, "id string, d bigint, v double"), "id", "d", "v")
+
+    def ranked():
+        found = neighbors.sparse_cosine_top_k(vectors, 4, block_size=1, shared_only=False)
+        rows = sorted(tuple(r) for r in found.select("id", "rank", "neighbor").collect())
+        return "Window" in found._jdf.queryExecution().optimizedPlan().toString(), rows
+
+    monkeypatch.setattr(neighbors, "_number_of_blocks", lambda rows, n, size: 50)
+    monkeypatch.setattr(neighbors, "GROUPS_PER_SCORE", 1)
+    sorted_again, together = ranked()
+    monkeypatch.setattr(neighbors, "CANDIDATE_BYTES", 500)
+    assert not sorted_again and ranked() == (True, together) and len(together) == 60 * 4
