@@ -183,3 +183,10 @@ def test_messages_found_by_several_tasks_are_ranked_together(spark, monkeypatch)
     sorted_again, together = ranked()
     monkeypatch.setattr(neighbors, "CANDIDATE_BYTES", 500)
     assert not sorted_again and ranked() == (True, together) and len(together) == 60 * 4
+
+
+def test_equal_reasons_go_to_the_smaller_film_in_any_block():
+    rows = pd.DataFrame({"user_id": [1, 1, 1, 2], "item_id": [9, 9, 9, 9], "j": [7, 3, 5, 8],
+                         "score": [0.5, 0.5 - 1e-12, 0.4, 0.1], "r": [4.0, 5.0, 5.0, 4.0]})
+    best = neighbors._best_rows(rows, ["user_id", "item_id"], "j", 1, 9)
+    assert best[["user_id", "j", "rank"]].to_numpy().tolist() == [[1, 3, 1], [2, 8, 1]]
